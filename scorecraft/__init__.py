@@ -12,3 +12,18 @@ Every step is a DataFrame transformation or a Spark ML estimator and returns a D
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers run its UDFs and per-partition
+    functions without the package being installed on the executors."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
