@@ -82,7 +82,9 @@ def prepare(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="error")
     table = assembler.transform(scaled).select(*IDENTIFIERS, *feats, LABEL, "row_id", "bin", "is_train",
                                                "fold", "features")
-    table = table.checkpoint(eager=True)
+    # Spread the (small, iterated-over) modelling table over the cluster's task slots.
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    table = table.repartition(parts, "row_id").checkpoint(eager=True)
     key = data_fingerprint(table.drop("features"))
     prepared = Prepared(table=table, stats=stats, key=key, features=feats)
     _CACHE[cache_key] = prepared
