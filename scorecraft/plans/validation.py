@@ -173,3 +173,78 @@ def country_trend_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.when(line_ok, F.col("_mean_y") - slope * F.col("_mean_x")).alias("intercept"),
         F.when(r_ok, F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))).alias("r"),
     )
+
+
+# ---------------------------------------------------------------- per-party reference tables
+SURVEY_YEAR_MEANS_SQL = """
+SELECT cmp_id, avg(antielite_salience) AS antielite_salience, avg(people_vs_elite) AS people_vs_elite,
+       avg(lrgen) AS lrgen, avg(eu_position) AS eu_position, count(*) AS n_rows
+FROM party_surveys WHERE year IN (2010, 2014, 2019) AND cmp_id IS NOT NULL GROUP BY cmp_id
+"""
+
+
+def survey_year_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Each party's survey measures averaged over the survey years 2010, 2014 and 2019."""
+    return survey_means(tables.party_surveys(spark, folder))
+
+
+IDEOLOGY_GROUPS_SQL = """
+WITH m AS (SELECT cmp_id, avg(lrgen) AS lrgen_mean FROM party_surveys
+           WHERE year IN (2010, 2014, 2019) AND cmp_id IS NOT NULL GROUP BY cmp_id)
+SELECT cmp_id, lrgen_mean,
+       CAST(CASE WHEN lrgen_mean <= 4 THEN -1 WHEN lrgen_mean >= 6 THEN 1 ELSE 0 END AS INTEGER) AS code,
+       CASE WHEN lrgen_mean <= 4 THEN 'Left' WHEN lrgen_mean >= 6 THEN 'Right' ELSE 'Center' END AS ideology
+FROM m WHERE lrgen_mean IS NOT NULL
+"""
+
+
+def ideology_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Left / Center / Right per party from its mean left-right survey position."""
+    return ideology_groups(tables.party_surveys(spark, folder))
+
+
+PARTY_INDEX_MEDIAN_SQL = """
+SELECT v2paenname, CASE WHEN count(v2xpa_popul) = count(*) THEN median(v2xpa_popul) END AS median_popul,
+       count(*) AS n_years
+FROM party_index GROUP BY v2paenname
+"""
+
+
+def party_index_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict median of the external populism index per English party name."""
+    return party_index_median(tables.party_index(spark, folder))
+
+
+NAME_MATCHED_INDEX_SQL = """
+WITH n AS (SELECT DISTINCT partyname FROM manifestos WHERE version = '2024a'),
+med AS (SELECT v2paenname, CASE WHEN count(v2xpa_popul) = count(*) THEN median(v2xpa_popul) END AS median_popul
+        FROM party_index GROUP BY v2paenname)
+SELECT n.partyname, med.v2paenname IS NOT NULL AS matched, med.median_popul
+FROM n LEFT JOIN med ON n.partyname = med.v2paenname
+"""
+
+
+def name_matched_index(spark: SparkSession, folder: str, release: str = "2024a") -> DataFrame:
+    """Party names of a release with the external index matched by exact name."""
+    names = tables.manifestos(spark, folder).where(F.col("version") == release).select("partyname").distinct()
+    medians = party_index_median(tables.party_index(spark, folder)).select(
+        F.col("v2paenname").alias("partyname"), "median_popul", F.lit(True).alias("_m"))
+    joined = names.join(medians, "partyname", "left")
+    return joined.select("partyname", F.coalesce(F.col("_m"), F.lit(False)).alias("matched"), "median_popul")
+
+
+COUNTRY_TREND_LINES_SQL = """
+WITH lab AS (SELECT cmp_id, populism AS label FROM (
+               SELECT *, row_number() OVER (PARTITION BY cmp_id ORDER BY entry) AS rn
+               FROM expert_ratings WHERE cmp_id IS NOT NULL) t WHERE rn = 1),
+sv AS (SELECT cmp_id, avg(antielite_salience) AS s, min(country) AS country FROM party_surveys
+       WHERE year IN (2010, 2014, 2019) AND cmp_id IS NOT NULL GROUP BY cmp_id),
+p AS (SELECT sv.country, lab.label, sv.s FROM lab JOIN sv ON lab.cmp_id = sv.cmp_id),
+g AS (SELECT country, regr_count(s, label) AS n, regr_sxx(s, label) AS sxx, regr_syy(s, label) AS syy,
+             regr_sxy(s, label) AS sxy, regr_avgx(s, label) AS mx, regr_avgy(s, label) AS my FROM p GROUP BY country)
+SELECT country, n,
+       CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+       CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS intercept,
+       CASE WHEN n >= 3 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r
+FROM g WHERE n >= 1
+"""
