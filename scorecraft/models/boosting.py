@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from scorecraft.models.store import Store, fingerprint
-from scorecraft.models.tuning import fold_frames, mean_sd, run_parallel
+from scorecraft.models.tuning import fold_frames, mean_sd, nonempty_folds, run_parallel
 from scorecraft.plans.prepare import N_FOLDS, Prepared
 
 TREES = (50, 100, 150)
@@ -43,7 +43,7 @@ def _params() -> dict:
             "subsample": SUBSAMPLE, "seed": SEED, "folds": N_FOLDS}
 
 
-def tune(prepared: Prepared, store: Store, parallelism: int = 4) -> dict:
+def tune(prepared: Prepared, store: Store, parallelism: int = 8) -> dict:
     """Cross-validated RMSE for every (trees, depth) and the chosen point."""
     train = prepared.train.select("features", "populism", "fold")
 
@@ -56,7 +56,8 @@ def tune(prepared: Prepared, store: Store, parallelism: int = 4) -> dict:
         return run
 
     def build():
-        tasks = [(d, k) for d in DEPTHS for k in range(1, N_FOLDS + 1)]
+        folds = nonempty_folds(train, N_FOLDS)
+        tasks = [(d, k) for d in DEPTHS for k in folds]
         results = run_parallel([fold_errors(d, k) for d, k in tasks], parallelism)
         curve = []
         for d in DEPTHS:
@@ -70,7 +71,7 @@ def tune(prepared: Prepared, store: Store, parallelism: int = 4) -> dict:
     return store.json("gbt_tuning", fingerprint(prepared.key, _params()), build)
 
 
-def fit(prepared: Prepared, store: Store, parallelism: int = 4) -> GBTRegressionModel:
+def fit(prepared: Prepared, store: Store, parallelism: int = 8) -> GBTRegressionModel:
     """The tuned model refitted on all training rows (saved, and reused when already saved)."""
     tuning = tune(prepared, store, parallelism)
     best = tuning["best"]

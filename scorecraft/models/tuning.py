@@ -33,6 +33,8 @@ def run_parallel(tasks: Iterable[Callable[[], Any]], parallelism: int = 4) -> li
 
 def mean_sd(values: list[float]) -> tuple[float, float]:
     n = len(values)
+    if n == 0:
+        return float("inf"), 0.0
     m = sum(values) / n
     sd = math.sqrt(sum((v - m) ** 2 for v in values) / (n - 1)) if n > 1 else 0.0
     return m, sd
@@ -41,3 +43,12 @@ def mean_sd(values: list[float]) -> tuple[float, float]:
 def fold_frames(train: DataFrame, fold: int, fold_col: str = "fold") -> tuple[DataFrame, DataFrame]:
     """(fit rows, held-out rows) for one fold."""
     return train.where(F.col(fold_col) != fold), train.where(F.col(fold_col) == fold)
+
+
+def nonempty_folds(train: DataFrame, k: int, fold_col: str = "fold") -> list[int]:
+    """Folds 1..k that hold at least one row and leave at least one row to fit on (one aggregate);
+    on very small data some folds are empty and are skipped."""
+    sizes = {int(r[fold_col]): int(r["n"]) for r in train.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n"))
+             .collect() if r[fold_col] is not None}
+    total = sum(sizes.values())
+    return [f for f in range(1, k + 1) if 0 < sizes.get(f, 0) < total]
