@@ -86,14 +86,17 @@ def _with_validity(stream: DataFrame, codes: DataFrame) -> DataFrame:
     return joined.withColumn("_valid", F.coalesce(valid, F.lit(False))).drop("_listed")
 
 
-def ingest(spark: SparkSession, folder: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest(spark: SparkSession, folder: str, root: str | None = None,
+           codebook_folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Stream sentences into a deduplicated sentence table and a quarantine of unusable codes.
 
-    Returns (sentences, quarantine) read back from their tables.
+    ``folder`` holds the arriving sentence files; the category codebook is read from
+    ``codebook_folder`` (default: the same folder). Returns (sentences, quarantine) read back
+    from their tables.
     """
     _use_disk_state(spark)
     base = _root(spark, "ingest", folder, root)
-    tagged = _with_validity(sentence_stream(spark, folder).dropDuplicates(["qs_id"]), valid_codes(spark, folder))
+    tagged = _with_validity(sentence_stream(spark, folder).dropDuplicates(["qs_id"]), valid_codes(spark, codebook_folder or folder))
     tagged = tagged.withColumn("main_code", main_code_of(F.col("code")))
     quarantine_cols = ["qs_id", "party", "edate", "pos", F.col("cmp_code").alias("raw_code"), "lang", "coded_at",
                        "text"]
