@@ -7,6 +7,7 @@ job that needs it in the same session reuses it.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +25,10 @@ SPLIT_SEED = 7
 FOLD_SEED = 2
 TRAIN_SHARE = 0.7
 N_FOLDS = 10
+# Rows per partition of the modelling table. Tree learners emit one statistics array per node per
+# partition on every pass, so many tiny partitions cost memory and shuffle for nothing; the count
+# grows with the cohort and is capped by the task slots.
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass
@@ -68,6 +73,12 @@ def with_folds(scaled: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED) -> Da
     return scaled.join(folds.select("row_id", "fold"), "row_id", "left")
 
 
+def partitions_for(rows: int, slots: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for an iterated-over table: one per ``rows_per_partition`` rows, at most one per
+    task slot, at least one."""
+    return max(1, min(math.ceil(rows / rows_per_partition), max(slots, 1)))
+
+
 def prepare(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> Prepared:
     """Build (or reuse within the session) the standardised modelling table."""
     cache_key = (id(spark), spark.sparkContext.applicationId, folder, spec)
@@ -82,8 +93,8 @@ def prepare(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="error")
     table = assembler.transform(scaled).select(*IDENTIFIERS, *feats, LABEL, "row_id", "bin", "is_train",
                                                "fold", "features")
-    # Spread the (small, iterated-over) modelling table over the cluster's task slots.
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    # Partitions in proportion to the rows (the split is already materialised, so counting is cheap).
+    parts = partitions_for(split.count(), spark.sparkContext.defaultParallelism)
     table = table.repartition(parts, "row_id").checkpoint(eager=True)
     key = data_fingerprint(table.drop("features"))
     prepared = Prepared(table=table, stats=stats, key=key, features=feats)
