@@ -42,9 +42,13 @@ def fit_scaler(df: DataFrame, columns: Sequence[str]) -> ScalerStats:
 
 
 def apply_scaler(df: DataFrame, stats: ScalerStats) -> DataFrame:
-    """Replace each column by ``(x - mean) / sd``; a column with SD 0 is only centred."""
+    """Replace each column by ``(x - mean) / sd``; a column with SD 0 is only centred. Columns the
+    frame lacks (the label, when unlabelled rows are scored) are left out."""
+    present = set(df.columns)
     exprs = {}
     for c, m, s in zip(stats.columns, stats.means, stats.sds):
+        if c not in present:
+            continue
         centred = F.col(c) - F.lit(m)
         exprs[c] = centred / F.lit(s) if s and s > 0 else centred
     return df.withColumns(exprs)
