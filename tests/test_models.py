@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -118,3 +119,16 @@ def test_scores_follow_their_laws(spark):
     assert math.isclose(infl.agg(F.sum("rel_inf")).first()[0], 100.0, abs_tol=1e-6)
     top = modelling.signed_feature_importance(spark, folder).orderBy("rank").collect()
     assert len(top) == 20 and all(a.rel_inf >= b.rel_inf for a, b in zip(top, top[1:]))
+
+
+def test_exported_report_reads_back_the_scores(spark):
+    folder = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="scorecraft-export-") + "/report"
+    back = {tuple(r) for r in modelling.export_party_scores(spark, folder, out=out).collect()}
+    names = scoring.newest_names(prepare(spark, folder).table)
+    want = (scoring.score_parties(spark, folder).join(names, "party", "left")
+            .select("party", "partyname", "partyabbrev", F.round("populism_me", 3).alias("populism_me")))
+    assert back == {tuple(r) for r in want.collect()}
+    assert len(back) == scoring.score_parties(spark, folder).count()
+    header = spark.read.text(out).where(F.col("value").startswith("party,")).count()
+    assert header >= 1
