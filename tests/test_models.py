@@ -132,3 +132,19 @@ def test_exported_report_reads_back_the_scores(spark):
     assert len(back) == scoring.score_parties(spark, folder).count()
     header = spark.read.text(out).where(F.col("value").startswith("party,")).count()
     assert header >= 1
+
+
+def test_scoring_a_release_reproduces_the_test_predictions(spark):
+    folder = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="scorecraft-scores-") + "/scores"
+    scored = modelling.score_release(spark, folder, "2023a", out=out)
+    rows = tables.manifestos(spark, folder).where(F.col("version") == "2023a").distinct()
+    single = rows.groupBy("party", "edate").count().where("count = 1").select("party", "edate")
+    preds = scoring.rescaled_predictions(scoring.test_predictions(spark, folder))
+    pairs = (preds.join(single, ["party", "edate"], "left_semi")
+             .join(scored.withColumnsRenamed({"prediction": "p_all", "score": "s_all"}), ["party", "edate"])
+             .select("prediction", "p_all", "populism_me", "s_all").collect())
+    assert len(pairs) > 0
+    for r in pairs:
+        assert math.isclose(r.prediction, r.p_all, abs_tol=1e-9)
+        assert math.isclose(r.populism_me, r.s_all, abs_tol=1e-9)
