@@ -94,7 +94,7 @@ def compare(core: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndar
     return state
 
 
-def _send(rows: list[dict[str, np.ndarray]], groups: int):
+def _send(rows: list[dict[str, np.ndarray]]):
     """Settle what this task can tell alone; yield the rest for the parts, packed."""
     if not rows:
         return
@@ -107,7 +107,7 @@ def _send(rows: list[dict[str, np.ndarray]], groups: int):
     state[order[rank < CROWD]] = ALONE  # the part that gets the row can tell more
     for kind in (REPEATED, OPEN):
         if (some := state == kind).any():
-            batch = texts.deal(rows["doc"][some] % groups, {k: rows[k][some] for k in ("doc", "start", "count")})
+            batch = texts.deal(np.full(some.sum(), rows["part"][0]), {k: rows[k][some] for k in ("doc", "start", "count")})
             yield pa.RecordBatch.from_arrays(
                 [batch["part"], pa.nulls(len(batch), pa.binary()), pa.array([bytes([kind])] * len(batch), pa.binary()),
                  batch["doc"], batch["start"], batch["count"]], names=["part", *KINDS])
@@ -165,7 +165,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, part_of: Callable, group
     ``docs`` comes from ``grouped``. ``part_of(values, suffixes)`` deals the first, largest sample to parts.
     """
     size, symbols = windows.size, windows.symbols
-    spread = texts.partitions(docs) * 2
+    spread = max(1, texts.partitions(docs) // 2)  # what stays open is a small share
 
     def rows_of(ids, column, gram, deal, marks=None):
         for first, end, data, offsets in texts.blocks(column):
@@ -177,7 +177,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, part_of: Callable, group
 
     def sampled(batches):
         for batch in batches:
-            yield from _send(list(rows_of(texts.ids(batch.column(0)), batch.column(1), windows.grams[0], part_of)), groups)
+            yield from _send(list(rows_of(texts.ids(batch.column(0)), batch.column(1), windows.grams[0], part_of)))
 
     def again(gram: int):
         def sampled_again(rows: pa.Table, marks: pa.Table) -> pa.Table:
@@ -185,7 +185,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, part_of: Callable, group
                 return _table([], KINDS)
             found = rows_of(texts.ids(rows.column("doc_id").combine_chunks()), rows.column("text"), gram,
                             lambda _, s: s["core"] % np.uint64(spread), marks)
-            return _table(_send(list(found), groups), KINDS)
+            return _table(_send(list(found)), KINDS)
         return sampled_again
 
     marks = docs.select("doc_id", "text").mapInArrow(sampled, SENT).groupBy("part").applyInArrow(_settler(groups), SETTLED)

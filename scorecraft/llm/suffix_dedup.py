@@ -60,9 +60,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, grams: tuple[int, ...] =
     gives an empty result. Other columns of ``docs`` are ignored.
     """
     windows = repeats.Windows(length, (*grams, length), _symbols)
-    groups = texts.partitions(docs) * 4
+    groups = texts.partitions(docs) * 2
     docs = repeats.grouped(docs, groups)
-    splitters = _splitters(docs, length, grams[0], texts.partitions(docs) * 2)
+    splitters = _splitters(docs, length, grams[0], texts.partitions(docs))
     found = repeats.repeated_windows(
         docs, windows, lambda values, s: np.searchsorted(splitters, _lead(values, s), side="right"), groups)
 
