@@ -63,6 +63,7 @@ class Model:
     cuts: np.ndarray
     weights: np.ndarray
     bias: float
+    fitted: bool = True
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         total = np.full(len(rows), self.bias)
@@ -116,7 +117,7 @@ def learn(docs: DataFrame, labels: DataFrame, trusted_docs: int = TRUSTED_DOCS,
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("good", "text").mapInArrow(measured, "good boolean, row array<double>").collect()
     split = {g: np.array([r.row for r in rows if r.good == g]) for g in (True, False)}
     if not len(split[True]):
-        return Model(np.zeros((9, 1)), np.zeros((9, 2)), 0.0)
+        return Model(np.zeros((9, 1)), np.zeros((9, 2)), 0.0, fitted=False)
     return fit(split[True], split[False], min(prior, 0.99))
 
 

@@ -51,13 +51,14 @@ def _lead(values: np.ndarray, s: dict[str, np.ndarray]) -> np.ndarray:
     return key
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, grams: tuple[int, ...] = (32, 72)) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, grams: tuple[int, ...] = (32, 72), whole_characters: bool = False) -> DataFrame:
     """Remove every byte that a ``length``-byte string covers which also starts earlier in the corpus.
 
     Returns for each row of ``docs`` its doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     ``kept`` (the bytes left, binary). A null text is empty; a text shorter than ``length`` loses
     nothing; rows that repeat a doc_id count as one document and get the same result; an empty table
-    gives an empty result. Other columns of ``docs`` are ignored.
+    gives an empty result. Other columns of ``docs`` are ignored. With ``whole_characters`` the rest of a
+    character that would be cut goes too, so that what is left is valid text.
     """
     windows = repeats.Windows(length, (*grams, length), _symbols)
     groups = texts.partitions(docs) * 2
@@ -71,6 +72,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, grams: tuple[int, ...] =
         ids, out = texts.ids(column), []
         for first, end, data, offsets in texts.blocks(rows.column("text")):
             gone = repeats.marked(marks, repeats.REPEATED, ids[first:end], offsets, length - 1)
+            if whole_characters and gone.any():
+                first_byte = (data & 0xC0) != 0x80
+                first_byte[0] = True
+                gone = np.logical_or.reduceat(gone, np.flatnonzero(first_byte))[np.cumsum(first_byte) - 1]
             heads = gone.copy()
             heads[1:] &= ~gone[:-1]
             inner = offsets[:-1][offsets[:-1] < len(data)]
