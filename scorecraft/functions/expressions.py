@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 
 # Ideology groups from a mean left-right position: code, label, in display order.
 IDEOLOGY_LEVELS = [(-1, "Left"), (0, "Center"), (1, "Right")]
+SECONDS_PER_DAY = 86_400
 
 # Main category feature columns: "per" followed by exactly three digits.
 FEATURE_PATTERN = re.compile(r"^per\d{3}$")
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The timestamp at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
+
+
 def feature_columns(df: DataFrame, pattern: re.Pattern = FEATURE_PATTERN) -> list[str]:
     """Names of the columns matching ``pattern``, in table order."""
     return [c for c in df.columns if pattern.search(c)]

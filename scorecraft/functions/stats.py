@@ -169,7 +169,7 @@ def correlation_table(df: DataFrame, y: str, x: str, groups: Sequence[str] = (),
     if with_interval:
         z = F.atanh(F.col("r"))
         half = F.lit(Z_975) / F.sqrt((n - 3).cast("double"))
-        ci_ok = (n >= interval_min_n) & (F.abs(F.col("r")) < 1.0)
+        ci_ok = n >= interval_min_n  # at r = 1 or -1 the interval is that one point
         out = out.withColumn("ci_low", F.when(ci_ok, F.tanh(z - half)))
         out = out.withColumn("ci_high", F.when(ci_ok, F.tanh(z + half)))
         cols += ["ci_low", "ci_high"]

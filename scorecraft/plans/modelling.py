@@ -32,12 +32,9 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort rows with their label bin and training membership (written to the store)."""
     prepared = prepare(spark, folder)
     store = Store(spark)
-    out = prepared.table.select("party", "edate", "row_id", F.col(LABEL).alias("_z"), "bin", "is_train")
+    out = prepared.table.select("party", "edate", "row_id", F.col("raw_label").alias("populism"), "bin", "is_train")
     written = store.table("split_membership", prepared.key, lambda: out)
-    # The label is reported on its original scale.
-    mean, sd = prepared.stats.means[-1], prepared.stats.sds[-1]
-    return written.select("party", "edate", (F.col("_z") * F.lit(sd if sd > 0 else 1.0) + F.lit(mean))
-                          .alias("populism"), "bin", "is_train")
+    return written.select("party", "edate", "populism", "bin", "is_train")
 
 
 def standardize_cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +180,7 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Test RMSE of the seven models, in a fixed order."""
     table = _rmse_table(_model_predictions(spark, folder))
     order = spark.createDataFrame([(i + 1, m) for i, m in enumerate(LEADERBOARD)], "position int, model string")
-    return order.join(table, "model", "left").select("position", "model", "rmse")
+    return order.join(table, "model", "left").select("position", "model", "rmse").orderBy("position")
 
 
 def predict_test_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,6 +240,10 @@ EXPORT_SCHEMA = T.StructType([T.StructField("party", T.LongType()), T.StructFiel
                               T.StructField("populism_me", T.DoubleType())])
 
 
+# Names keep their outer white space.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_party_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write party scores with name and newest abbreviation as CSV with a header; return the
     rows read back from the file."""
@@ -252,7 +253,6 @@ def export_party_scores(spark: SparkSession, folder: str, out: str | None = None
     report = scores.join(names, "party", "left").select("party", "partyname", "partyabbrev",
                                                         F.round("populism_me", 3).alias("populism_me"))
     target = out or Store(spark).path("reports", "party_scores", fingerprint(prepared.key, "csv"))
-    report.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
-    back = spark.read.schema(EXPORT_SCHEMA).option("header", True).option("escape", '"').csv(target)
-    return back
+    report.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+    return spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).option("multiLine", True).csv(target)
 

@@ -35,7 +35,7 @@ ROWS_PER_PARTITION = 50_000
 class Prepared:
     """Standardised cohort with split membership and folds."""
 
-    table: DataFrame  # identifiers, standardised features and label, row_id, bin, is_train, fold, features
+    table: DataFrame  # identifiers, standardised features and label, raw_label, row_id, bin, is_train, fold, features
     stats: ScalerStats
     key: str
     features: list[str] = field(default_factory=lambda: list(tables.FEATURES))
@@ -80,18 +80,19 @@ def partitions_for(rows: int, slots: int, rows_per_partition: int = ROWS_PER_PAR
 
 
 def prepare(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> Prepared:
-    """Build (or reuse within the session) the standardised modelling table."""
-    cache_key = (id(spark), spark.sparkContext.applicationId, folder, spec)
+    """Build the standardised modelling table, or reuse it within the session while its input files stay the same."""
+    files = [tables.files_state(spark, folder, name) for name in ("manifestos", "expert_ratings")]
+    cache_key = (id(spark), spark.sparkContext.applicationId, folder, *files, spec)
     if cache_key in _CACHE:
         return _CACHE[cache_key]
     shared_dir(spark)
     feats = list(tables.FEATURES)
     cohort = build_cohort(tables.manifestos(spark, folder), tables.expert_ratings(spark, folder), spec, feats)
     split = split_cohort(cohort).checkpoint(eager=True)
-    scaled, stats = standardise(split, feats)
+    scaled, stats = standardise(split.withColumn("raw_label", F.col(LABEL)), feats)
     scaled = with_folds(scaled)
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="error")
-    table = assembler.transform(scaled).select(*IDENTIFIERS, *feats, LABEL, "row_id", "bin", "is_train",
+    table = assembler.transform(scaled).select(*IDENTIFIERS, *feats, LABEL, "raw_label", "row_id", "bin", "is_train",
                                                "fold", "features")
     # Partitions in proportion to the rows (the split is already materialised, so counting is cheap).
     parts = partitions_for(split.count(), spark.sparkContext.defaultParallelism)

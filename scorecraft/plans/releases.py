@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecraft.models.store import Store
+from scorecraft.functions.expressions import utc_date
+from scorecraft.models.store import Store, fingerprint
 from scorecraft.sources import tables
 
 FEATURES = tables.FEATURES
@@ -90,7 +91,7 @@ def write_release_snapshot(spark: SparkSession, folder: str, release: str = "202
                            root: str | None = None) -> DataFrame:
     """Write one release to the versioned snapshot and summarise the partition read back."""
     m = tables.manifestos(spark, folder)
-    target = root or Store(spark).path("snapshots", "manifestos", "releases")
+    target = root or Store(spark).path("snapshots", "manifestos", fingerprint(folder))
     expected = write_snapshot(m, target, release)
     stored = read_snapshot(spark, target, release)
     got = stored.count()
@@ -103,13 +104,14 @@ def write_release_snapshot(spark: SparkSession, folder: str, release: str = "202
 
 # ---------------------------------------------------------------- release_revision_diff
 def _one_row_per_key(m: DataFrame, release: str) -> DataFrame:
-    rows = m.where(F.col("version") == release).select("party", "edate", *FEATURES).distinct()
-    keys = rows.groupBy("party", "edate").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") == 1)
-    return rows.join(keys.select("party", "edate"), ["party", "edate"], "left_semi")
+    """Rows of a release whose key holds, apart from exact repeats of the whole row, no other row."""
+    rows = m.where(F.col("version") == release).distinct()
+    only = rows.groupBy("party", "edate").agg(F.count(F.lit(1)).alias("_k"), F.first(F.struct(*FEATURES)).alias("_f"))
+    return only.where(F.col("_k") == 1).select("party", "edate", "_f.*")
 
 
 def _one_row_per_key_sql(release: str) -> str:
-    return f"""(SELECT * FROM (SELECT DISTINCT party, edate, {', '.join(FEATURES)} FROM manifestos
+    return f"""(SELECT * FROM (SELECT DISTINCT * FROM manifestos
                WHERE version = '{release}') d
        QUALIFY count(*) OVER (PARTITION BY party, edate) = 1)"""
 
@@ -152,7 +154,7 @@ FROM d GROUP BY version, countryname
 def late_published_rows(spark: SparkSession, folder: str, grace_days: int = 7) -> DataFrame:
     """Rows published more than ``grace_days`` after their release's first publication day."""
     m = tables.manifestos(spark, folder).select("version", "countryname",
-                                                F.to_date("published_at").alias("_pday"))
+                                                utc_date(F.col("published_at")).alias("_pday"))
     # One row per release: a table whose size is the number of releases.
     releases = m.groupBy("version").agg(F.min("_pday").alias("_rday"))
     d = m.join(F.broadcast(releases), "version").withColumn("_delay", F.datediff("_pday", "_rday"))

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecraft.functions.expressions import ideology_code, ideology_label, reverse_scale
+from scorecraft.functions.expressions import IDEOLOGY_LEVELS, ideology_code, ideology_label, reverse_scale
 from scorecraft.functions.stats import correlation_table, pair_moments, trend_band
-from scorecraft.models.store import Store, fingerprint
+from scorecraft.models.store import Store, data_fingerprint, fingerprint
 from scorecraft.operators.rows import skip_null_mean, strict_median
 from scorecraft.plans import scoring
 from scorecraft.plans.cohort import first_ratings
@@ -83,7 +83,11 @@ def write_points(spark: SparkSession, folder: str, joined: DataFrame) -> DataFra
         "party", "partyabbrev", F.col("populism_me").alias("score"),
         F.col("antielite_salience").alias("survey_value"))
     store = Store(spark)
-    return store.table("survey_points", fingerprint(prepared.key, "survey_points"), lambda: points)
+    return store.table("survey_points", fingerprint(prepared.key, data_fingerprint(tables.party_surveys(spark, folder))), lambda: points)
+
+
+def _display_order() -> Column:
+    return F.array_position(F.array(*[F.lit(label) for _, label in IDEOLOGY_LEVELS]), F.col("ideology"))
 
 
 def by_ideology(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +96,7 @@ def by_ideology(spark: SparkSession, folder: str) -> DataFrame:
     groups = ideology_groups(tables.party_surveys(spark, folder)).withColumnRenamed("cmp_id", "party")
     grouped = joined.join(groups.select("party", "ideology"), "party", "inner")
     return correlation_table(grouped, "antielite_salience", "populism_me", ["ideology"]).select(
-        "ideology", *STATS_COLUMNS)
+        "ideology", *STATS_COLUMNS).orderBy(_display_order())
 
 
 def dimension_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +152,7 @@ def label_survey_by_group(spark: SparkSession, folder: str) -> DataFrame:
     pairs = label_survey_pairs(spark, folder)
     groups = ideology_groups(tables.party_surveys(spark, folder)).select("cmp_id", "ideology")
     grouped = pairs.join(groups, "cmp_id", "inner")
-    return correlation_table(grouped, "antielite_salience", "label", ["ideology"]).select(
+    return correlation_table(grouped, "antielite_salience", "label", ["ideology"]).where(F.col("n") >= 1).select(
         "ideology", "n", "r", "p_value", "slope", "intercept")
 
 

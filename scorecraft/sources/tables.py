@@ -148,6 +148,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return normalise_missing(reader.parquet(table_path(folder, name)))
 
 
+def files_state(spark: SparkSession, folder: str, name: str) -> int | None:
+    """A number that changes when the files of a table are replaced, from their paths, sizes and times."""
+    files = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+
 def manifestos(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "manifestos")
 

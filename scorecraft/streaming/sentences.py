@@ -1,6 +1,6 @@
 """Coded sentences as a stream: ingest with quarantine, running code counts, monthly throughput.
 
-Sentences arrive as Parquet files in a folder. Every job reads them with a declared schema and
+Sentences arrive as Parquet files, or folders of part files, in a folder. Every job reads them with a declared schema and
 keeps its state (the sentence ids seen, the running counts) in a checkpoint, so a restarted job
 continues where it stopped without losing or repeating rows. Late sentences are never dropped:
 no watermark bounds the state, which is why the state lives in RocksDB, on disk.
@@ -15,29 +15,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scorecraft.functions.expressions import main_code_of, trimmed_code
+from scorecraft.functions.expressions import main_code_of, trimmed_code, utc_date, utc_midnight
 from scorecraft.models.store import Store, fingerprint
 from scorecraft.plans.sentences import main_or_sub_main
 from scorecraft.sources import tables
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-SOURCE_FILES = "quasi_sentences*.parquet"
+SOURCE = "quasi_sentences*.parquet"
 
 INGEST_COLUMNS = ["qs_id", "party", "edate", "pos", "code", "main_code", "lang", "coded_at", "text"]
 
 
-def sentence_stream(spark: SparkSession, folder: str, files: str = SOURCE_FILES,
+def sentence_stream(spark: SparkSession, folder: str, source: str = SOURCE,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sentence files of ``folder`` (names matching ``files``) as a stream with a declared schema."""
-    reader = spark.readStream.schema(tables.SENTENCE_SCHEMA).option("pathGlobFilter", files)
+    """The sentence files of ``folder``, and the part files of sentence folders in it, as a stream with a declared
+    schema; ``source`` is the pattern of their names."""
+    reader = spark.readStream.schema(tables.SENTENCE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{source}")
 
 
 def _use_disk_state(spark: SparkSession) -> None:
@@ -59,12 +61,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _read_table(spark: SparkSession, path: str, schema_from: DataFrame) -> DataFrame:
+def _read_table(spark: SparkSession, path: str) -> DataFrame:
+    """What the batches wrote. Even an empty input file makes a batch, so a missing table means that no input
+    was found, which is an error and not an empty result."""
     try:
         return spark.read.parquet(path)
-    except Exception as err:  # nothing written yet: an empty result with the right columns
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema_from.schema)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"no sentence files were read for {path}") from err
         raise
 
 
@@ -108,10 +112,8 @@ def ingest(spark: SparkSession, folder: str, root: str | None = None,
         batch.unpersist()
 
     _run(tagged.writeStream.foreachBatch(sink), f"{base}/_checkpoint")
-    empty_good = tagged.select(*INGEST_COLUMNS)
-    empty_bad = tagged.select(*quarantine_cols)
-    sentences = _read_table(spark, f"{base}/sentences", empty_good).select(*INGEST_COLUMNS)
-    quarantine = _read_table(spark, f"{base}/quarantine", empty_bad).drop("batch")
+    sentences = _read_table(spark, f"{base}/sentences").select(*INGEST_COLUMNS)
+    quarantine = _read_table(spark, f"{base}/quarantine").drop("batch")
     return sentences, quarantine
 
 
@@ -128,7 +130,7 @@ def run_changelog(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str
         _write_batch(batch, f"{path}/log", batch_id)
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(sink), f"{path}/_checkpoint")
-    log = _read_table(spark, f"{path}/log", aggregated.withColumn("batch", F.lit(0)))
+    log = _read_table(spark, f"{path}/log")
     values = [c for c in aggregated.columns if c not in keys]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -145,10 +147,6 @@ def sentence_code_counts(spark: SparkSession, folder: str, root: str | None = No
     return run_changelog(spark, agg, ["party", "edate", "main_code"], base)
 
 
-def month_start(col: Column) -> Column:
-    return F.date_trunc("month", col)
-
-
 def coding_throughput(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Sentences, programmes and languages per calendar month of coding time (UTC).
 
@@ -158,7 +156,7 @@ def coding_throughput(spark: SparkSession, folder: str, root: str | None = None)
     """
     _use_disk_state(spark)
     base = _root(spark, "throughput", folder, root)
-    src = sentence_stream(spark, folder).withColumn("window_start", month_start(F.col("coded_at")))
+    src = sentence_stream(spark, folder).withColumn("window_start", utc_midnight(F.trunc(utc_date(F.col("coded_at")), "month")))
     counts = [
         ("sentences", src.dropDuplicates(["qs_id"]), "n_sentences"),
         ("programmes", src.dropDuplicates(["window_start", "party", "edate"]), "n_programmes"),
@@ -169,7 +167,7 @@ def coding_throughput(spark: SparkSession, folder: str, root: str | None = None)
         agg = deduped.groupBy("window_start").agg(F.count(F.lit(1)).alias(col))
         table = run_changelog(spark, agg, ["window_start"], f"{base}/{name}")
         result = table if result is None else result.join(table, "window_start", "full_outer")
-    window_end = F.col("window_start") + F.expr("INTERVAL 1 MONTH")
+    window_end = utc_midnight(F.add_months(utc_date(F.col("window_start")), 1))
     return result.select("window_start", window_end.alias("window_end"), "n_sentences", "n_programmes",
                          "n_languages")
 

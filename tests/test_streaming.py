@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from compare import assert_same
 from conftest import data_dir, duck
 from scorecraft.streaming import sentences as st
@@ -40,3 +42,17 @@ def test_restart_continues_without_loss_or_repeats(spark):
     assert_same(second, con, st.INGEST_QUASI_SENTENCES_STREAM_SQL)
     bad = con.execute("SELECT count(DISTINCT qs_id) FROM quasi_sentences").fetchone()[0] - second.count()
     assert quarantine.count() == bad
+
+
+def test_table_as_a_folder_of_part_files_gives_the_same_rows(spark):
+    folder, work = data_dir("sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    spark.read.parquet(f"{folder}/quasi_sentences.parquet").repartition(3).write.parquet(f"{work}/quasi_sentences.parquet")
+    con = duck(folder)
+    assert_same(st.ingest(spark, work, f"{work}/ingest", codebook_folder=folder)[0], con, st.INGEST_QUASI_SENTENCES_STREAM_SQL)
+    assert_same(st.sentence_code_counts(spark, work, f"{work}/counts"), con, st.SENTENCE_CODE_COUNTS_STREAM_SQL)
+
+
+def test_missing_input_is_an_error(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    with pytest.raises(FileNotFoundError, match="no sentence files"):
+        st.sentence_code_counts(spark, work, f"{work}/counts")
