@@ -1,7 +1,8 @@
 """Near-duplicate vectors by spherical k-means cells.
 
-Vectors go to the nearest centre's cell and also visit cells whose border is close to them. Within a cell,
-blocked products of unit vectors give all cosines; one vector of each linked group is kept.
+Each vector is at home in its nearest centre's cell and visits lower-numbered cells whose border is close
+to it. Within a cell, blocked products of unit vectors give the cosines of those at home with each other
+and with the visitors; one vector of each linked group is kept.
 """
 
 from __future__ import annotations
@@ -13,24 +14,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecraft.llm import links
+from scorecraft.llm import links, texts
 from scorecraft.session import shared_dir
 
 #: Vectors that the centres are fitted on at most; every vector is compared.
 SAMPLE = 20_000
-#: Vectors that a cell should hold, and the most centres of a codebook.
+#: Vectors that a cell should hold, and the most centres.
 CELL, MOST_CENTRES = 1500, 4096
-CODEBOOKS = 2
 #: How near a border a vector must be to visit the cell beyond, in standard deviations of a linked vector's offset.
-REACH = 2.5
-BLOCK = 2000
+REACH = 3
+#: Most vectors at home, and most visitors, that one product takes.
+BLOCK, VISITORS = 2000, 4000
+_PACKED = {"first": np.int64, "copies": np.int64, "side": np.uint8, "x": np.float64}
+_ONLY, _LOW, _HIGH = range(3)
 
 
-def unit(rows: list) -> np.ndarray:
+def unit(column: pa.Array, width: int) -> np.ndarray:
     """Rows as unit vectors in double precision; shorter ones are filled up with zeros."""
-    width = max(map(len, rows), default=0)
-    x = np.array([[*r, *[0.0] * (width - len(r))] for r in rows] if len({*map(len, rows)}) > 1 else rows, dtype=np.float64).reshape(len(rows), width)
-    x = x / np.abs(x).max(axis=1, keepdims=True)
+    size = np.diff(np.asarray(column.offsets))
+    x = np.zeros((len(column), width))
+    x[np.arange(width) < size[:, None]] = np.asarray(column.flatten(), dtype=np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
@@ -47,43 +51,53 @@ def centres(x: np.ndarray, k: int, seed: int, rounds: int = 10) -> np.ndarray:
     return c
 
 
-def _visits(x: np.ndarray, books: list[np.ndarray], least: float) -> list[list[int]]:
-    """The cells of each vector: its own, and those beyond a border within reach, numbered over all codebooks."""
-    sine, found = math.sqrt(1 - least * least), []
-    for c in books:
-        near = x @ c.T
-        home = near.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * (c @ c.T), 1e-12))[home]
-        depth = (near[np.arange(len(x)), home][:, None] - near) / apart
-        found.append((depth <= REACH * sine / math.sqrt(x.shape[1])) | (np.arange(len(c)) == home[:, None]))
-    return [np.flatnonzero(r).tolist() for r in np.concatenate(found, axis=1)]
+def _cells(x: np.ndarray, c: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The home cell of each vector, and (vector, cell) of the visits.
 
-
-def _linker(least: float, cells: int):
+    Of two linked vectors the one with the higher cell visits the other's, so each pair meets in one place.
+    """
+    near = x @ c.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * (c @ c.T), 1e-12))[home]
+    depth = (near[np.arange(len(x)), home][:, None] - near) / apart
+    reach = REACH * math.sqrt((1 - least * least) / x.shape[1])
+    return home, *np.nonzero((depth <= reach) & (np.arange(len(c)) < home[:, None]))
+
+
+def _deal(x: np.ndarray, first: np.ndarray, copies: np.ndarray, places: tuple, homes: np.ndarray, guests: np.ndarray) -> pa.RecordBatch:
+    """Send vectors to the groups in which each chunk at home meets itself, later ones and the visitors' chunks."""
+    home, visitor, visited = places
+    row, cell = np.append(np.arange(len(x)), visitor), np.append(home, visited)
+    guest = np.arange(len(row)) >= len(x)
+    spread = (texts.mix(first.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)[row]
+    chunk = np.where(guest, homes[cell] + spread % np.maximum(guests[cell], 1), spread % np.maximum(homes[cell], 1))
+    n = np.where(guest, homes[cell], homes[cell] + guests[cell])
+    other = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    row, cell, chunk = (np.repeat(v, n) for v in (row, cell, chunk))
+    base = np.cumsum(homes * (homes + guests)) - homes * (homes + guests)
+    group = base[cell] + np.minimum(chunk, other) * (homes + guests)[cell] + np.maximum(chunk, other)
+    side = np.where(chunk == other, _ONLY, np.where(chunk < other, _LOW, _HIGH)).astype(np.uint8)
+    return texts.deal(group, {"first": first[row], "copies": copies[row], "side": side, "x": x[row]}, np.int64)
+
+
+def _linker(least: float, width: int):
     def linked(table: pa.Table) -> pa.Table:
         """Count each vector's links in a group and hang it on the least vector it is connected to there."""
-        ids = np.asarray(table.column("first"))
+        ids, copies, side, x = (texts.gather(table, k, kind) for k, kind in _PACKED.items())
         order = np.argsort(ids)
-        table, ids, n = table.take(order), ids[order], len(ids)
-        x, cell = unit(table.column("embedding").to_pylist()), table.column("cell")[0].as_py()
-        near = x @ x.T >= least
-        np.fill_diagonal(near, False)
-        if table.column("low")[0].as_py() != table.column("high")[0].as_py():
-            chunk = np.asarray(table.column("chunk"))
-            near &= chunk[:, None] != chunk[None, :]
-        roots = links.local_roots(near)
+        ids, copies, side, x = ids[order], copies[order], side[order], x.reshape(-1, width)[order]
+        alone = side[0] == _ONLY
+        low, high = np.flatnonzero(side != _HIGH), np.flatnonzero(side != _LOW)
+        near = x[low] @ x[high].T >= least
+        if alone:
+            np.fill_diagonal(near, False)
         left, right = np.nonzero(near)
-        earlier = np.zeros((n, cells), dtype=bool)  # a pair counts in the first cell that both are in
-        for i, own in enumerate(table.column("cells").to_pylist()):
-            earlier[i, own] = True
-        earlier = earlier[:, :cell]
-        counts, copies = np.zeros(n, dtype=np.int64), np.asarray(table.column("copies"))
-        for i in range(0, len(left), 50_000):
-            a, b = left[i:i + 50_000], right[i:i + 50_000]
-            fresh = ~(earlier[a] & earlier[b]).any(axis=1)
-            np.add.at(counts, a[fresh], copies[b[fresh]])
-        some = (counts > 0) | (roots != np.arange(n))
-        return pa.table({"a": ids[some], "b": ids[roots[some]], "n": counts[some]})
+        left, right = low[left], high[right]
+        counts = np.bincount(left, copies[right], len(ids))
+        if not alone:
+            counts += np.bincount(right, copies[left], len(ids))
+        some = counts > 0
+        return pa.table({"a": ids[some], "b": ids[links.roots(left, right, len(ids))[some]], "n": counts[some].astype(np.int64)})
     return linked
 
 
@@ -103,23 +117,32 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     usable = F.coalesce(F.col("vec_id").isNotNull() & F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     valid = vectors.filter(usable)
     distinct = valid.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    n = distinct.count()
-    sample = unit([r.embedding for r in distinct.orderBy(F.xxhash64("first", F.lit(9))).limit(SAMPLE).select("embedding").collect()])
-    k = min(MOST_CENTRES, max(1, n // CELL))
-    books = [centres(sample, k, seed) for seed in range(CODEBOOKS if k > 1 else 1)] if n else []
+    n, width = distinct.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    sample = distinct.orderBy(F.xxhash64("first", F.lit(9))).limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
+    c = centres(unit(sample, width), min(MOST_CENTRES, max(1, n // CELL)), seed=0) if n else np.zeros((1, width))
 
     def placed(batches):
         for batch in batches:
-            x = unit(batch.column(0).to_pylist())
-            if x.shape[1] < sample.shape[1]:
-                x = np.pad(x, ((0, 0), (0, sample.shape[1] - x.shape[1])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_visits(x[:, :sample.shape[1]], books, least), pa.list_(pa.int32()))],
-                                             names=[*batch.schema.names, "cells"])
-
-    kind = distinct.schema["embedding"].dataType.simpleString()
-    cells = distinct.mapInArrow(placed, f"embedding {kind}, first long, copies long, cells array<int>").withColumn("cell", F.explode("cells"))
-    found = links.in_blocks(cells, "cell", "first", BLOCK).groupBy("cell", "low", "high").applyInArrow(
-        _linker(least, sum(map(len, books))), "a long, b long, n long").checkpoint()
+            for start in range(0, len(batch), BLOCK):
+                some = batch.slice(start, BLOCK)
+                x = unit(some.column(0), width)
+                yield some, x, _cells(x, c, least)
+
+    def tally(batches):
+        for _, _, (home, _, visited) in placed(batches):
+            yield pa.record_batch({"cell": np.arange(len(c)), "homes": np.bincount(home, minlength=len(c)), "guests": np.bincount(visited, minlength=len(c))})
+
+    sizes = distinct.mapInArrow(tally, "cell long, homes long, guests long").groupBy("cell").agg(F.sum("homes"), F.sum("guests")).collect()
+    homes, guests = np.zeros((2, len(c)), dtype=np.int64)
+    for cell, own, visits in sizes:
+        homes[cell], guests[cell] = -(-own // BLOCK), -(-visits // VISITORS)
+
+    def dealt(batches):
+        for some, x, places in placed(batches):
+            yield _deal(x, np.asarray(some.column(1)), np.asarray(some.column(2)), places, homes, guests)
+
+    found = distinct.mapInArrow(dealt, "part long, first binary, copies binary, side binary, x binary").groupBy("part").applyInArrow(
+        _linker(least, width), "a long, b long, n long").checkpoint()
     roots = links.components(found.select("a", "b"))
     counts = found.groupBy("a").agg(F.sum("n").alias("n"))
     of = distinct.join(roots, F.col("first") == F.col("id"), "left").join(counts, F.col("first") == F.col("a"), "left") \

@@ -47,14 +47,19 @@ def in_blocks(rows: DataFrame, cell: str, key: str, block: int) -> DataFrame:
         .withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other")).drop("other", "chunks")
 
 
-def local_roots(linked: np.ndarray) -> np.ndarray:
-    """For a symmetric matrix of links, the least row number reachable from each row."""
-    root = np.arange(len(linked))
-    left, right = np.nonzero(linked)
+def roots(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """The least number reachable from each of ``n`` rows by links between ``left`` and ``right``."""
+    root = np.arange(n)
     while True:
         new = root.copy()
         np.minimum.at(new, left, root[right])
+        np.minimum.at(new, right, root[left])
         new = new[new]
         if (new == root).all():
             return root
         root = new
+
+
+def local_roots(linked: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links, the least row number reachable from each row."""
+    return roots(*np.nonzero(linked), len(linked))

@@ -142,7 +142,7 @@ def runs(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def deal(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch | None:
+def deal(part: np.ndarray, columns: dict[str, np.ndarray], kind=np.int32) -> pa.RecordBatch | None:
     """One row per part that holds all its values, each column packed into one binary cell."""
     if not len(part):
         return None
@@ -150,7 +150,7 @@ def deal(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch | N
     part = part[order]
     cuts = np.flatnonzero(runs(part))
     ends = np.append(cuts[1:], len(part))
-    held = {"part": pa.array(part[cuts].astype(np.int32))}
+    held = {"part": pa.array(part[cuts].astype(kind))}
     for name, values in columns.items():
         values = values[order]
         held[name] = pa.array([values[a:b].tobytes() for a, b in zip(cuts, ends)], type=pa.binary())
