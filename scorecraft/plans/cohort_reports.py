@@ -425,3 +425,27 @@ def survey_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.count("antielite_salience").alias("n_antielite"), F.count("lrgen").alias("n_lrgen"),
         F.count("eu_position").alias("n_eu"))
 
+
+
+# ---------------------------------------------------------------- expert_rating_disagreement
+EXPERT_RATING_DISAGREEMENT_SQL = "WITH l AS (" + "\nUNION ALL\n".join(
+    f"SELECT cmp_id, entry, '{d}' AS dimension, CASE WHEN NOT isnan({d}) THEN {d} END AS value FROM expert_ratings"
+    for d in tables.RATING_DIMENSIONS) + """)
+SELECT cmp_id, dimension, count(*) AS n_entries, count(value) AS n_ratings, first(value ORDER BY entry) AS first_value,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value, max(value) - min(value) AS spread,
+       round(first(value ORDER BY entry) - avg(value), 6) AS shift
+FROM l WHERE cmp_id IS NOT NULL GROUP BY cmp_id, dimension HAVING count(*) > 1
+"""
+
+
+def expert_rating_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the first rating of a party lies from the mean of its repeated ones, per dimension."""
+    e = tables.expert_ratings(spark, folder).where(F.col("cmp_id").isNotNull())
+    ratings = e.select("cmp_id", "entry", *tables.RATING_DIMENSIONS).unpivot(
+        ["cmp_id", "entry"], tables.RATING_DIMENSIONS, "dimension", "value")
+    found = ratings.groupBy("cmp_id", "dimension").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.count("value").alias("n_ratings"),
+        F.min_by("value", "entry").alias("first_value"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"), F.avg("value").alias("mean_value")).where("n_entries > 1")
+    return found.withColumn("spread", F.col("max_value") - F.col("min_value")).withColumn(
+        "shift", F.round(F.col("first_value") - F.col("mean_value"), 6))
