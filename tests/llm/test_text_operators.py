@@ -134,6 +134,22 @@ def test_language_model_base_is_exact_and_pairs_help(docs, rows):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
+def test_word_pairs_found_once_are_known(spark):
+    docs = spark.createDataFrame([(1, "one pair of each kind"), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score(docs, docs).collect()}
+    own = [1.5 / (7 + 0.5 * 7)] * 5 + [2.5 / (7 + 0.5 * 7)]  # five words and two ends
+    assert found[1].score == pytest.approx(math.log10(own[0]) + sum(math.log10(0.9 * p + 0.1) for p in own[1:]))
+
+
+def test_pair_filter_holds_any_number_of_pairs():
+    value = np.random.default_rng(1).integers(0, 1 << 40, 600_000, dtype=np.uint64)
+    n = np.arange(300_000) % 50 + 1
+    held = language_model.fill(value[:300_000], n)
+    level = language_model.probe(held, value)
+    assert (level[:300_000] >= language_model.levels(n)).all()
+    assert (level[:300_000] == language_model.levels(n)).mean() > 0.99 and (level[300_000:] == 0).mean() > 0.99
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (i % 50), f"s{i % 4}" if i % 5 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
