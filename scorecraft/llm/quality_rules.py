@@ -24,8 +24,6 @@ SYMBOLS = "#*$%&|<>"
 COMMON = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
 #: Characters by class; all others form one more.
 CLASSES = ["abcdefghijklmnopqrstuvwxyz", texts.SPACES, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:!?'\"()-", SYMBOLS]
-#: A language needs this share of all documents to be a reference, so there are at most 100.
-LEAST_SHARE = 0.01
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -63,10 +61,16 @@ def measure(docs: DataFrame) -> DataFrame:
         ((F.length("common") - F.length(F.replace("common", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("long") for w in COMMON))).drop("common")
 
 
-def _distance(shares, reference: list[float]):
+def _shares(counts):
+    """Counts as shares of their sum; null where all are 0."""
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
+    return F.when(total > 0, F.transform(counts, lambda x: x / total))
+
+
+def _distance(shares, reference):
     """Jensen-Shannon distance (0 to 1) of a histogram's shares from reference shares."""
     part = lambda x, middle: F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
-    terms = F.zip_with(shares, F.array(*map(F.lit, reference)), lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
+    terms = F.zip_with(shares, reference, lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
@@ -77,28 +81,27 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, class
     The base rule fails a text of fewer than ``least_words`` words, or with over ``most_repeated`` percent
     of them in three-word windows found twice. Others are kept if a language's character classes are
     within ``class_limit`` and, where the text has ``common_words`` words of the common lists, its common
-    words within ``common_limit``. References are the sums over all documents of each language. A null text
-    has no words and fails; repeated rows are judged alike; an empty table gives an empty result.
+    words within ``common_limit``. References are the sums over all documents of each language, however few;
+    where there is none the distance is null and the text isn't judged by it. A null text has no words and
+    fails; repeated rows are judged alike; an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     found = measure(docs).checkpoint()  # a small row for each text, read twice below
-    sums = found.filter(F.col("lang").isNotNull()).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n"), *(F.sum(F.get("classes", F.lit(i))).alias(f"a{i}") for i in range(len(CLASSES) + 1)),
-        *(F.sum(F.get("commons", F.lit(i))).alias(f"b{i}") for i in range(len(COMMON))))
-    rows = found.count()
-    references = sums.filter(F.col("n") >= LEAST_SHARE * rows).orderBy("lang").collect()
-    share = lambda r, k: [v / max(1, sum(x)) for x in [[r[c] for c in r.asDict() if c[0] == k and c[1:].isdigit()]] for v in x]
-    total = lambda column: F.aggregate(column, F.lit(0).cast("long"), lambda a, x: a + x)
-    nearest = lambda column, k: F.least(*(_distance(F.col(column), share(r, k)) for r in references), F.lit(1.0), F.lit(1.0))
+    added = lambda column, n: F.array(*(F.sum(F.get(column, F.lit(i))) for i in range(n)))
+    references = found.filter(F.col("lang").isNotNull()).groupBy("lang") \
+        .agg(added("classes", len(CLASSES) + 1).alias("classes"), added("commons", len(COMMON)).alias("commons")) \
+        .agg(F.collect_list(_shares(F.col("classes"))).alias("by_classes"), F.collect_list(_shares(F.col("commons"))).alias("by_commons"))
+    nearest = lambda shares, by: F.array_min(F.transform(by, lambda reference: _distance(F.col(shares), reference)))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    shares = found.withColumn("n_classes", total("classes")).withColumn("n_commons", total("commons")) \
-        .withColumn("class_shares", F.transform("classes", lambda x: x / F.greatest("n_classes", F.lit(1)))) \
-        .withColumn("common_shares", F.transform("commons", lambda x: x / F.greatest("n_commons", F.lit(1))))
-    return shares.withColumn("base_failed", failed).withColumn("class_distance", nearest("class_shares", "a")) \
-        .withColumn("common_distance", nearest("common_shares", "b")) \
-        .withColumn("kept", ~failed & (F.col("class_distance") <= class_limit)
-                    & ((F.col("n_commons") < common_words) | (F.col("common_distance") <= common_limit))) \
-        .drop("classes", "commons", "class_shares", "common_shares", "n_classes", "lang")
+    within = lambda distance, limit: F.coalesce(F.col(distance) <= limit, F.lit(True))
+    return found.crossJoin(F.broadcast(references)) \
+        .withColumn("n_commons", F.aggregate("commons", F.lit(0).cast("long"), lambda a, x: a + x)) \
+        .withColumn("class_shares", _shares(F.col("classes"))).withColumn("common_shares", _shares(F.col("commons"))) \
+        .withColumn("base_failed", failed).withColumn("class_distance", nearest("class_shares", "by_classes")) \
+        .withColumn("common_distance", nearest("common_shares", "by_commons")) \
+        .withColumn("kept", ~failed & within("class_distance", class_limit)
+                    & ((F.col("n_commons") < common_words) | within("common_distance", common_limit))) \
+        .drop("classes", "commons", "class_shares", "common_shares", "by_classes", "by_commons", "lang")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,6 +189,19 @@ def test_quality_counts_match_plain_python(docs, rows):
         assert r.base_failed == (len(words) < 50 or 100 * len(again) > 50 * len(words)) and not (r.kept and r.base_failed)
 
 
+def test_rare_and_unnamed_languages_pass_the_rules(spark):
+    def text(letters, seed):  # words made up for the test
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(80))
+
+    latin, greek = "abcdefghiklmnoprstu", "αβγδεζηθικλμνοπρστυ"
+    rows = [(i, text(latin, i), "en") for i in range(150)] + [(150, text(greek, 150), "el")]
+    schema = "doc_id long, text string, lang string"
+    assert all(r.kept for r in quality_rules.judge(spark.createDataFrame(rows, schema)).collect())
+    unnamed = quality_rules.judge(spark.createDataFrame([(i, t, None) for i, t, _ in rows], schema)).collect()
+    assert len(unnamed) == len(rows) and all(r.kept and r.class_distance is None for r in unnamed)
+
+
 def test_languages_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
