@@ -1,7 +1,7 @@
 """Near-duplicate vectors by spherical k-means cells.
 
-Each vector is at home in its nearest centre's cell and visits lower-numbered cells whose border is close
-to it. Within a cell, blocked products of unit vectors give the cosines of those at home with each other
+Each vector is at home in its nearest centre's cell and visits all lower-numbered cells that a vector linked
+with it can be in. Within a cell, blocked products of unit vectors give the cosines of those at home with each other
 and with the visitors; one vector of each linked group is kept.
 """
 
@@ -20,11 +20,11 @@ from scorecraft.session import shared_dir
 #: Vectors that the centres are fitted on at most; every vector is compared.
 SAMPLE = 20_000
 #: Vectors that a cell should hold, and the most centres.
-CELL, MOST_CENTRES = 1500, 4096
-#: How near a border a vector must be to visit the cell beyond, in standard deviations of a linked vector's offset.
-REACH = 3
-#: Most vectors at home, and most visitors, that one product takes.
-BLOCK, VISITORS = 2000, 4000
+CELL, MOST_CENTRES = 8000, 4096
+#: Vectors that one step places, or compares with all others of a group.
+BLOCK = 1000
+#: Most vectors at home, and most visitors, that meet in one group, and the bytes they may take; 2 * BLOCK always fit.
+CHUNK, CHUNK_BYTES = 16_000, 64 << 20
 _PACKED = {"first": np.int64, "copies": np.int64, "side": np.uint8, "x": np.float64}
 _ONLY, _LOW, _HIGH = range(3)
 
@@ -55,12 +55,14 @@ def _cells(x: np.ndarray, c: np.ndarray, least: float) -> tuple[np.ndarray, np.n
     """The home cell of each vector, and (vector, cell) of the visits.
 
     Of two linked vectors the one with the higher cell visits the other's, so each pair meets in one place.
+    The border between their cells runs between them, and a vector at an angle to it is linked with none beyond
+    it if that angle is larger than the one of the least cosine.
     """
     near = x @ c.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * (c @ c.T), 1e-12))[home]
     depth = (near[np.arange(len(x)), home][:, None] - near) / apart
-    reach = REACH * math.sqrt((1 - least * least) / x.shape[1])
+    reach = math.sqrt(1 - min(max(least, 0), 1) ** 2) + 1e-6  # more than rounding can add
     return home, *np.nonzero((depth <= reach) & (np.arange(len(c)) < home[:, None]))
 
 
@@ -88,16 +90,21 @@ def _linker(least: float, width: int):
         ids, copies, side, x = ids[order], copies[order], side[order], x.reshape(-1, width)[order]
         alone = side[0] == _ONLY
         low, high = np.flatnonzero(side != _HIGH), np.flatnonzero(side != _LOW)
-        near = x[low] @ x[high].T >= least
-        if alone:
-            np.fill_diagonal(near, False)
-        left, right = np.nonzero(near)
-        left, right = low[left], high[right]
-        counts = np.bincount(left, copies[right], len(ids))
-        if not alone:
-            counts += np.bincount(right, copies[left], len(ids))
+        counts, root, beyond = np.zeros(len(ids)), np.arange(len(ids)), x[high].T
+        for start in range(0, len(low), BLOCK):
+            rows = low[start:start + BLOCK]
+            near = x[rows] @ beyond >= least
+            if alone:
+                near[np.arange(len(rows)), rows] = False
+            left, right = np.nonzero(near)
+            left, right = rows[left], high[right]
+            counts += np.bincount(left, copies[right], len(ids))
+            if not alone:
+                counts += np.bincount(right, copies[left], len(ids))
+            if len(left):
+                root = links.roots(np.append(np.arange(len(ids)), left), np.append(root, right), len(ids))
         some = counts > 0
-        return pa.table({"a": ids[some], "b": ids[links.roots(left, right, len(ids))[some]], "n": counts[some].astype(np.int64)})
+        return pa.table({"a": ids[some], "b": ids[root[some]], "n": counts[some].astype(np.int64)})
     return linked
 
 
@@ -107,8 +114,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     Returns for each row vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id
     reachable) and kept (whether that is its own). Equal vectors are compared once and counted each. Vectors
     that are null, empty, zero or hold null or non-finite numbers link with nothing, nor do rows without id;
-    shorter vectors count as filled up with zeros. Other columns are ignored. No pair below the limit is linked;
-    a pair just at it is missed about once in a thousand times, nearer pairs far less often.
+    shorter vectors count as filled up with zeros. Other columns are ignored. Every pair
+    is linked that reaches the limit, and no other; where vectors form no clusters, nearly all are compared.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
@@ -134,8 +141,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     sizes = distinct.mapInArrow(tally, "cell long, homes long, guests long").groupBy("cell").agg(F.sum("homes"), F.sum("guests")).collect()
     homes, guests = np.zeros((2, len(c)), dtype=np.int64)
+    chunk = min(CHUNK, max(2 * BLOCK, CHUNK_BYTES // (8 * width)))
     for cell, own, visits in sizes:
-        homes[cell], guests[cell] = -(-own // BLOCK), -(-visits // VISITORS)
+        homes[cell], guests[cell] = -(-own // chunk), -(-visits // chunk)
 
     def dealt(batches):
         for some, x, places in placed(batches):

@@ -232,6 +232,21 @@ def test_near_vectors_match_all_cosines(spark):
         k: (int(near[k].sum()) if k < 142 else 0, roots[k]) for k in range(len(rows))}
 
 
+def test_near_vectors_are_found_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL", 100)
+    monkeypatch.setattr(embedding_dedup, "CHUNK", 70)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(800, 64)) * np.where(np.arange(64) < 4, 1, 0.01)  # nearly all differences lie in four dimensions
+    rows = [*x.tolist(), [*x[0].tolist(), *[0.001] * 192]]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    x = np.array([r + [0.0] * (256 - len(r)) for r in rows])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x @ x.T >= 0.9
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
+    roots = _groups(range(len(rows)), [(int(a), int(b)) for a, b in zip(*np.nonzero(near)) if a != b])
+    assert {r.vec_id: r.component_id for r in found} == {k: roots[k] for k in range(len(rows))}
+
+
 RUNS = {
     "strings": suffix_dedup.remove_repeats, "passages": passage_dedup.remove_passages, "near": near_dedup.near_duplicates,
     "tokens": lambda d: bpe.decode(bpe.encode(d, bpe.ranks_of()), bpe.ranks_of()), "model": lambda d: language_model.score(d, d),
