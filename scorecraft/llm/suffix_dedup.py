@@ -1,7 +1,8 @@
-"""Removal of byte strings that repeat anywhere in the corpus, by sorted suffixes.
+"""Removal of byte strings that repeat anywhere in the corpus, by sampled suffixes.
 
-Splitters sampled from the corpus range-partition the sampled suffixes by their leading bytes; each
-part sorts its suffixes key by key and compares neighbours. A splitter never falls between equal
+Splitters sampled from the corpus range-partition the sampled suffixes, one for each run of windows, by
+their leading bytes. Each part sorts 64-bit fingerprints of them, not their text, and compares neighbours:
+equal strings meet, though not in the order of a suffix array. A splitter never falls between equal
 leading bytes, so no comparison crosses the border of two parts.
 """
 
