@@ -1,8 +1,8 @@
-"""Removal of word passages that repeat anywhere in the corpus, by prefix-partitioned suffix trees.
+"""Removal of word passages that repeat anywhere in the corpus, by prefix-partitioned suffixes.
 
 Suffixes are split by their first word; a prefix with too many suffixes for one part is split by its
-next word, and so on. In each part the suffixes under one gram form a subtree: its deep internal
-nodes, below which several suffixes agree over whole windows, are the repeats.
+next word, and so on. No tree is built: each part groups its sampled suffixes by fingerprints of a gram and
+of whole windows, and windows that agree are the repeats (see ``repeats``).
 """
 
 from __future__ import annotations
