@@ -75,33 +75,42 @@ def _distance(shares, reference):
 
 
 def judge(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, class_limit: float = 0.25,
-          common_limit: float = 0.8, common_words: int = 30) -> DataFrame:
+          common_fence: float = 3.0, common_words: int = 30) -> DataFrame:
     """Judge each document: the counts of ``measure``, base_failed, distances and ``kept``.
 
     The base rule fails a text of fewer than ``least_words`` words, or with over ``most_repeated`` percent
     of them in three-word windows found twice. Others are kept if a language's character classes are
     within ``class_limit`` and, where the text has ``common_words`` words of the common lists, its common
-    words within ``common_limit``. References are the sums over all documents of each language, however few;
+    words are no further from the nearest language's than its own texts': ``common_fence`` times the middle
+    half's width beyond their upper quartile. References are the sums over all documents of each language, however few;
     where there is none the distance is null and the text isn't judged by it. A null text has no words and
     fails; repeated rows are judged alike; an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     found = measure(docs).checkpoint()  # a small row for each text, read twice below
     added = lambda column, n: F.array(*(F.sum(F.get(column, F.lit(i))) for i in range(n)))
-    references = found.filter(F.col("lang").isNotNull()).groupBy("lang") \
-        .agg(added("classes", len(CLASSES) + 1).alias("classes"), added("commons", len(COMMON)).alias("commons")) \
-        .agg(F.collect_list(_shares(F.col("classes"))).alias("by_classes"), F.collect_list(_shares(F.col("commons"))).alias("by_commons"))
-    nearest = lambda shares, by: F.array_min(F.transform(by, lambda reference: _distance(F.col(shares), reference)))
+    n_commons = F.aggregate("commons", F.lit(0).cast("long"), lambda a, x: a + x)
+    found = found.withColumn("n_commons", n_commons).withColumn("common_shares", _shares(F.col("commons")))
+    sums = found.filter(F.col("lang").isNotNull()).groupBy("lang") \
+        .agg(_shares(added("classes", len(CLASSES) + 1)).alias("by_classes"), _shares(added("commons", len(COMMON))).alias("by_commons"))
+    quartiles = found.filter(F.col("n_commons") >= common_words).join(F.broadcast(sums), "lang") \
+        .groupBy("lang").agg(F.percentile_approx(_distance(F.col("common_shares"), F.col("by_commons")), [0.25, 0.75]).alias("q"))
+    limit = F.get("q", F.lit(1)) + common_fence * (F.get("q", F.lit(1)) - F.get("q", F.lit(0)))
+    references = sums.join(quartiles, "lang", "left").agg(
+        F.collect_list("by_classes").alias("by_classes"),
+        F.collect_list(F.when(F.col("q").isNotNull(), F.struct(F.col("by_commons").alias("shares"), limit.alias("limit")))).alias("by_commons"))
+    nearest = F.array_min(F.transform("by_classes", lambda reference: _distance(F.col("class_shares"), reference)))
+    common = F.array_min(F.transform("by_commons", lambda x: F.struct(
+        _distance(F.col("common_shares"), x["shares"]).alias("distance"), x["limit"].alias("limit"))))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     within = lambda distance, limit: F.coalesce(F.col(distance) <= limit, F.lit(True))
     return found.crossJoin(F.broadcast(references)) \
-        .withColumn("n_commons", F.aggregate("commons", F.lit(0).cast("long"), lambda a, x: a + x)) \
-        .withColumn("class_shares", _shares(F.col("classes"))).withColumn("common_shares", _shares(F.col("commons"))) \
-        .withColumn("base_failed", failed).withColumn("class_distance", nearest("class_shares", "by_classes")) \
-        .withColumn("common_distance", nearest("common_shares", "by_commons")) \
+        .withColumn("class_shares", _shares(F.col("classes"))) \
+        .withColumn("base_failed", failed).withColumn("class_distance", nearest) \
+        .withColumn("common", common).withColumn("common_distance", F.col("common.distance")) \
         .withColumn("kept", ~failed & within("class_distance", class_limit)
-                    & ((F.col("n_commons") < common_words) | within("common_distance", common_limit))) \
-        .drop("classes", "commons", "class_shares", "common_shares", "by_classes", "by_commons", "lang")
+                    & ((F.col("n_commons") < common_words) | within("common_distance", F.col("common.limit")))) \
+        .drop("classes", "commons", "class_shares", "common_shares", "by_classes", "by_commons", "common", "lang")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

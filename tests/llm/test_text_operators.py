@@ -202,6 +202,17 @@ def test_rare_and_unnamed_languages_pass_the_rules(spark):
     assert len(unnamed) == len(rows) and all(r.kept and r.class_distance is None for r in unnamed)
 
 
+def test_text_of_one_common_word_is_dropped(spark):
+    def text(seed, common, weights):  # words made up for the test
+        rng = random.Random(seed)
+        return " ".join(w for c in rng.choices(common, weights, k=60) for w in (c, "".join(rng.choices("bcdfgklmnprs", k=6))))
+
+    english = quality_rules.COMMON_WORDS["en"].split()
+    rows = [(i, text(i, english, range(20, 10, -1)), "en") for i in range(60)] + [(60, text(60, ["the"], [1]), "en")]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert [r.doc_id for r in found if not r.kept] == [60]
+
+
 def test_languages_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
