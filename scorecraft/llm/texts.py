@@ -25,6 +25,8 @@ NULL_ID = -(1 << 63)
 
 _is_space = np.zeros(256, dtype=bool)
 _is_space[[32, 9, 10, 11, 12, 13]] = True
+#: Byte values of ASCII characters other than letters and digits, for words without punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 
@@ -88,6 +90,11 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         first = end
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _lower[data]
+
+
 class Fingerprints:
     """Fingerprints of any substring of a sequence of 64-bit values, independent of where it stands."""
 
@@ -116,9 +123,13 @@ def byte_values(data: np.ndarray) -> np.ndarray:
     return _byte_values[data]
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprints of all words, their byte starts and ends, and where each text's words begin."""
-    inside = ~_is_space[data]
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+          between: np.ndarray = _is_space) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of all words, their byte starts and ends, and where each text's words begin.
+
+    ``between`` tells for each of the 256 byte values whether it separates words.
+    """
+    inside = ~between[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
