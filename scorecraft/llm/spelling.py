@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scorecraft.session import shared_dir
 
-#: Words by which the space is cut into cells; the cells hold all words.
+#: About so many words at most, chosen by their hash, decide how the space is cut into cells; the cells hold all words.
 SAMPLE_WORDS = 50_000
 #: Words of its own that a cell holds, about, and a leaf of its inner tree.
 CELL_WORDS, LEAF_WORDS = 20_000, 128
@@ -147,7 +147,7 @@ def _compare(table: pa.Table) -> pa.Table:
 def _trees(words: DataFrame) -> dict[int, Tree]:
     """A tree for each length in a sample of the words, cut in proportion to all words."""
     total = words.count()
-    picked = words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).collect()
+    picked = words.select("word").filter(F.pmod(F.xxhash64("word"), F.lit(math.ceil(max(total, 1) / SAMPLE_WORDS))) == 0).collect()
     by_size: dict[int, list[str]] = {}
     for (word,) in picked:
         by_size.setdefault(len(word), []).append(word)
