@@ -176,14 +176,14 @@ def correlation_table(df: DataFrame, y: str, x: str, groups: Sequence[str] = (),
     return out.select(*cols)
 
 
-def trend_band(df: DataFrame, y: str, x: str, points: int = 80, min_n: int = 3) -> DataFrame:
+def trend_band(df: DataFrame, y: str, x: str, points: int = 80, min_n: int = 3, groups: Sequence[str] = ()) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` with its 95% confidence band at evenly spaced x.
 
-    One row per point 1..``points`` from the smallest to the largest x among complete pairs; no
-    rows when n < ``min_n`` or x is constant.
+    One row per group and point 1..``points`` from the smallest to the largest x among its complete
+    pairs; no rows where n < ``min_n`` or x is constant.
     """
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    agg = pairs.agg(*pair_moments(y, x), F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    agg = pairs.groupBy(*groups).agg(*pair_moments(y, x), F.min(x).alias("_lo"), F.max(x).alias("_hi"))
     agg = agg.where((F.col("n") >= min_n) & (F.col("_sxx") > 0))
     slope = F.col("_sxy") / F.col("_sxx")
     agg = agg.withColumn("_slope", slope).withColumn("_icpt", F.col("_mean_y") - slope * F.col("_mean_x"))
@@ -197,6 +197,7 @@ def trend_band(df: DataFrame, y: str, x: str, points: int = 80, min_n: int = 3)
     fit = F.col("_icpt") + F.col("_slope") * F.col("x")
     se = F.col("_s") * F.sqrt(F.lit(1.0) / F.col("n") + F.pow(F.col("x") - F.col("_mean_x"), 2) / F.col("_sxx"))
     return grid.select(
+        *groups,
         (F.col("_k") + 1).cast("int").alias("point"),
         F.col("x"),
         fit.alias("fit"),

@@ -6,8 +6,6 @@ a model is tuned and fitted once per data and reused by every job that needs it.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,10 +66,7 @@ def boosting_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Relative influence of every feature: its share of all squared-error reduction, x 100."""
     prepared = prepare(spark, folder)
     model = boosting.fit(prepared, Store(spark))
-    values = model.featureImportances.toArray().tolist()
-    total = sum(values) or 1.0
-    return spark.createDataFrame([(n, 100.0 * v / total) for n, v in zip(prepared.features, values)],
-                                 "variable_name string, rel_inf double")
+    return spark.createDataFrame(list(zip(prepared.features, model.influence().tolist())), "variable_name string, rel_inf double")
 
 
 def boosting_tuning_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +148,14 @@ def pruned_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     return tree.rules(spark, prepared, pruned)
 
 
+def pruned_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows with their leaf of the tree pruned to five leaves, and the mean label of its training rows."""
+    prepared = prepare(spark, folder)
+    pruned = tree.prune_to_size(tree.fit(prepared, Store(spark)), tree.PRUNED_LEAVES)
+    return prepared.test.select("party", "edate", "populism", tree.score_expr(pruned, prepared.features, "id").alias("leaf"),
+                                tree.score_expr(pruned, prepared.features).alias("prediction"))
+
+
 # ---------------------------------------------------------------- comparison
 def _model_predictions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {
@@ -209,17 +212,16 @@ def score_release(spark: SparkSession, folder: str, release: str = "2024a", out:
     predictions' bounds; written per release (a rerun replaces that release's partition)."""
     prepared = prepare(spark, folder)
     store = Store(spark)
-    model: GBTRegressionModel = boosting.fit(prepared, store)
+    model = boosting.fit(prepared, store)
     lo, hi = scoring.prediction_bounds(scoring.test_predictions(spark, folder, store))
-    rows = tables.manifestos(spark, folder).where(F.col("version") == release).distinct()
+    rows = tables.manifestos(spark, folder).where(F.col("version") == release)
     rows = rows.dropna(how="any", subset=prepared.features)
     # One row per programme; which of a key's differing rows is used is immaterial for the score.
     rows = rows.groupBy("party", "edate").agg(F.min_by(F.struct(*prepared.features),
                                                        F.xxhash64(*prepared.features)).alias("_f"))
     rows = rows.select("party", "edate", *[F.col(f"_f.{c}").alias(c) for c in prepared.features])
     scaled = apply_scaler(rows, prepared.stats)
-    assembled = VectorAssembler(inputCols=prepared.features, outputCol="features").transform(scaled)
-    scored = model.transform(assembled).select(
+    scored = boosting.predict(scaled, model, prepared.features).select(
         "party", "edate", "prediction",
         (F.lit(10.0) * F.try_divide(F.col("prediction") - F.lit(lo), F.lit(hi - lo))).alias("score"),
         F.lit(release).alias("version"))

@@ -27,7 +27,7 @@ TRAIN_SHARE = 0.7
 N_FOLDS = 10
 # Rows per partition of the modelling table. Tree learners emit one statistics array per node per
 # partition on every pass, so many tiny partitions cost memory and shuffle for nothing; the count
-# grows with the cohort and is capped by the task slots.
+# depends on the cohort alone, so that a model is the same on any cluster.
 ROWS_PER_PARTITION = 50_000
 
 
@@ -73,10 +73,9 @@ def with_folds(scaled: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED) -> Da
     return scaled.join(folds.select("row_id", "fold"), "row_id", "left")
 
 
-def partitions_for(rows: int, slots: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """Partitions for an iterated-over table: one per ``rows_per_partition`` rows, at most one per
-    task slot, at least one."""
-    return max(1, min(math.ceil(rows / rows_per_partition), max(slots, 1)))
+def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for an iterated-over table: one per ``rows_per_partition`` rows, at least one."""
+    return max(1, math.ceil(rows / rows_per_partition))
 
 
 def prepare(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> Prepared:
@@ -95,7 +94,7 @@ def prepare(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -
     table = assembler.transform(scaled).select(*IDENTIFIERS, *feats, LABEL, "raw_label", "row_id", "bin", "is_train",
                                                "fold", "features")
     # Partitions in proportion to the rows (the split is already materialised, so counting is cheap).
-    parts = partitions_for(split.count(), spark.sparkContext.defaultParallelism)
+    parts = partitions_for(split.count())
     table = table.repartition(parts, "row_id").checkpoint(eager=True)
     key = data_fingerprint(table.drop("features"))
     prepared = Prepared(table=table, stats=stats, key=key, features=feats)

@@ -25,9 +25,8 @@ def test_predictions(spark: SparkSession, folder: str, store: Store | None = Non
     store = store or Store(spark)
     prepared = prepare(spark, folder)
     model = boosting.fit(prepared, store)
-    key = fingerprint(prepared.key, model.uid, boosting.tune(prepared, store)["best"])
-    return store.table("gbt_test_predictions", key,
-                       lambda: model.transform(prepared.test).select(*PREDICTION_COLUMNS))
+    return store.table("boosting_test_predictions", fingerprint(prepared.key, model.to_json()),
+                       lambda: boosting.predict(prepared.test, model, prepared.features).select(*PREDICTION_COLUMNS))
 
 
 def prediction_bounds(preds: DataFrame, col: str = "prediction") -> tuple[float | None, float | None]:
