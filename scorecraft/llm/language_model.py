@@ -137,7 +137,8 @@ def score(docs: DataFrame, training: DataFrame, pair_weight: float = PAIR_WEIGHT
     rows are scored alike; with no training text every token is new. Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    parts, groups = max(1, texts.partitions(docs) // 2), texts.partitions(docs) * 2
+    groups = texts.groups(docs)
+    parts = max(1, groups // 4)
     counts = count(training, parts).checkpoint()  # read for the totals and the answers
     total = counts.filter(F.col("part") < parts).agg(F.sum("tokens"), F.sum("kinds")).first()
     n_all, n_kinds = (x or 0 for x in total)

@@ -50,8 +50,8 @@ def remove_passages(docs: DataFrame, length: int = 20, grams: tuple[int, ...] =
     words; a text shorter than a window loses nothing; rows that repeat a doc_id count as one document
     and get the same result; an empty table gives an empty result. Other columns are ignored.
     """
-    parts = texts.partitions(docs)
-    groups = texts.partitions(docs) * 2
+    groups = texts.groups(docs)
+    parts = max(1, groups // 2)
     docs = repeats.grouped(docs, groups)
     frequent = _frequent_prefixes(docs, length, grams[0], parts)
 

@@ -165,7 +165,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, part_of: Callable, group
     ``docs`` comes from ``grouped``. ``part_of(values, suffixes)`` deals the first, largest sample to parts.
     """
     size, symbols = windows.size, windows.symbols
-    spread = max(1, texts.partitions(docs) // 2)  # what stays open is a small share
+    spread = max(1, groups // 4)  # what stays open is a small share
 
     def rows_of(ids, column, gram, deal, marks=None):
         for first, end, data, offsets in texts.blocks(column):

@@ -62,9 +62,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, grams: tuple[int, ...] =
     character that would be cut goes too, so that what is left is valid text.
     """
     windows = repeats.Windows(length, (*grams, length), _symbols)
-    groups = texts.partitions(docs) * 2
+    groups = texts.groups(docs)
     docs = repeats.grouped(docs, groups)
-    splitters = _splitters(docs, length, grams[0], texts.partitions(docs))
+    splitters = _splitters(docs, length, grams[0], max(1, groups // 2))
     found = repeats.repeated_windows(
         docs, windows, lambda values, s: np.searchsorted(splitters, _lead(values, s), side="right"), groups)
 

@@ -6,6 +6,7 @@ are compared by 64-bit polynomial fingerprints, which prefix sums give in consta
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that one NumPy step holds at most (a single longer text is taken whole).
 BLOCK_BYTES = 1 << 20
+#: Bytes of text that one Python task holds, about.
+GROUP_BYTES = 16 << 20
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = "\x20\x09\x0a\x0b\x0c\x0d"
@@ -40,9 +43,9 @@ def fold(column, parts: int):
     return F.crc32(column.cast("string")) % parts
 
 
-def partitions(df: DataFrame) -> int:
-    """How many parts a shuffle has, as the session sets it for the size of its data."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def groups(docs: DataFrame) -> int:
+    """Into how many groups the documents go, so that each holds about GROUP_BYTES of text, whatever the session's settings."""
+    return max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP_BYTES))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
