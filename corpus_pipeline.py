@@ -4,8 +4,8 @@ Each stage takes (spark, docs, folder of the tables) and works on all that the o
 last return the columns of the documents. ``run`` applies them in order, writing each result as Parquet
 below the shared checkpoint folder, so that a lost executor never sets back more than one stage.
 
-A null text counts as empty. Rows without doc_id stay as they are in the deduplicating stages; of rows that
-repeat a doc_id, near deduplication keeps one. An empty table stays empty.
+A null text counts as empty. The deduplicating stages tell rows apart by id and text together, so different
+texts that share an id, or have none, are documents of their own. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,28 +19,40 @@ from scorecraft.llm import bpe, mixing, near_dedup, quality_classifier, suffix_d
 from scorecraft.session import shared_dir
 
 
+def unused(docs: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    return "_" + max(docs.columns, key=len)
+
+
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key of each different pair of id and text; also returns its name."""
+    return docs.withColumn(unused(docs), F.xxhash64("doc_id", "text")), unused(docs)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that score as good, by a model learned from the labelled ones among them."""
     model = quality_classifier.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = quality_classifier.score(docs, model, name="_score")
-    return scored.filter(F.col("_score") >= quality_classifier.KEEP).drop("_score") if model.fitted else docs
+    score = unused(docs)
+    scored = quality_classifier.score(docs, model, name=score)
+    return scored.filter(F.col(score) >= quality_classifier.KEEP).drop(score) if model.fitted else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns) \
-        .unionByName(docs.filter("doc_id is null"))
+    """Keep one document of each group of near duplicates."""
+    keyed, key = with_key(docs)
+    kept = near_dedup.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).filter("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take strings of 100 bytes that stand earlier in the corpus out of the texts; drop texts of which nothing is left."""
-    left = suffix_dedup.remove_repeats(docs.filter("doc_id is not null"), whole_characters=True) \
-        .filter("n_removed = 0 or n_removed < n_bytes").select("doc_id", F.col("kept").cast("string").alias("text")).dropDuplicates(["doc_id"])
-    rest = docs.drop("text").join(left, "doc_id")
+    keyed, key = with_key(docs)
+    left = suffix_dedup.remove_repeats(keyed.select(F.col(key).alias("doc_id"), "text"), whole_characters=True) \
+        .filter("n_removed = 0 or n_removed < n_bytes").select(F.col("doc_id").alias(key), F.col("kept").cast("string").alias("text")).dropDuplicates([key])
+    rest = keyed.drop("text").join(left, key)
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rest.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    return rest.select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,10 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
-    ranks = bpe.ranks_of()
-    found = bpe.decode(bpe.encode(docs, ranks), ranks)
-    return found.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                        (F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("exact"))
+    found = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), bpe.ranks_of(), with_bytes=False)
+    return found.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), "exact")
 
 
 STAGES = [
