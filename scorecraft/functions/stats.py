@@ -20,69 +20,31 @@ from pyspark.sql import types as T
 Z_975 = 1.959964  # two-sided 95% normal quantile used in Fisher's interval
 
 
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 300) -> np.ndarray:
-    """Continued fraction of the regularised incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
-            break
-    return h
-
-
-def incomplete_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Regularised incomplete beta I_x(a, b) for arrays of equal shape."""
-    a, b, x = (np.asarray(v, dtype=float) for v in (a, b, x))
-    out = np.full(x.shape, np.nan)
-    ok = np.isfinite(a) & np.isfinite(b) & np.isfinite(x) & (a > 0) & (b > 0)
-    out[ok & (x <= 0)] = 0.0
-    out[ok & (x >= 1)] = 1.0
-    mid = ok & (x > 0) & (x < 1)
-    if mid.any():
-        am, bm, xm = a[mid], b[mid], x[mid]
-        lbeta = np.array([math.lgamma(p) + math.lgamma(q) - math.lgamma(p + q) for p, q in zip(am, bm)])
-        front = np.exp(np.log(xm) * am + np.log1p(-xm) * bm - lbeta)
-        direct = xm < (am + 1.0) / (am + bm + 2.0)
-        res = np.empty_like(xm)
-        if direct.any():
-            res[direct] = front[direct] * _betacf(am[direct], bm[direct], xm[direct]) / am[direct]
-        if (~direct).any():
-            nd = ~direct
-            res[nd] = 1.0 - front[nd] * _betacf(bm[nd], am[nd], 1.0 - xm[nd]) / bm[nd]
-        out[mid] = res
-    return out
+#: Gauss-Legendre points and weights on 0 to 1.
+_POINTS, _WEIGHTS = ((x + 1) / 2 if i == 0 else x / 2 for i, x in enumerate(np.polynomial.legendre.leggauss(80)))
 
 
 def t_two_sided_p(t: np.ndarray, df: np.ndarray) -> np.ndarray:
-    """Two-sided tail probability of Student's t: P(|T| >= |t|) = I_{df/(df+t^2)}(df/2, 1/2)."""
-    t = np.asarray(t, dtype=float)
-    df = np.asarray(df, dtype=float)
+    """Two-sided tail probability of Student's t, P(|T| >= |t|).
+
+    With t = sqrt(df) * tan(a) the density becomes a power of cos(a), which is smooth for any degrees of
+    freedom. It is integrated from a on, as far as it matters, relative to its first value, so that very
+    small probabilities keep their digits.
+    """
+    t, df = np.abs(np.asarray(t, dtype=float)), np.asarray(df, dtype=float)
+    out = np.full(np.broadcast(t, df).shape, np.nan)
+    known = np.isfinite(df) & (df > 0) & ~np.isnan(t)
+    n, angle = df[known], np.arctan2(t[known], np.sqrt(df[known]))
+    power, rest = n - 1, np.arctan2(np.sqrt(n), t[known])  # the rest of the way to a right angle
     with np.errstate(divide="ignore", invalid="ignore"):
-        x = df / (df + t * t)
-    p = incomplete_beta(df / 2.0, np.full_like(df, 0.5), x)
-    p[np.isinf(t) & (df > 0)] = 0.0
-    return p
+        # beyond this width the density has fallen below exp(-42) of its first value
+        width = np.fmin(rest, np.fmin(np.sqrt(84 / power), 42 / (power * np.tan(angle))))
+        steps = width[:, None] * _POINTS
+        fall = np.log(np.sin(rest[:, None] - steps) / np.sin(rest)[:, None])
+        share = width * (np.exp(np.where(power[:, None] > 0, power[:, None] * fall, 0.0)) @ _WEIGHTS)
+        scale = np.array([math.lgamma((k + 1) / 2) - math.lgamma(k / 2) for k in n]) - 0.5 * math.log(math.pi)
+        out[known] = np.where(np.isinf(t[known]), 0.0, np.minimum(2 * share * np.exp(scale + np.where(power > 0, power * np.log(np.sin(rest)), 0.0)), 1.0))
+    return out
 
 
 def t_quantile(prob: float, df: np.ndarray) -> np.ndarray:

@@ -24,11 +24,6 @@ class ScalerStats:
                                T.StructField("sd", T.DoubleType())])
         return spark.createDataFrame(list(zip(self.columns, self.means, self.sds)), schema)
 
-    @classmethod
-    def from_frame(cls, df: DataFrame, columns: Sequence[str]) -> "ScalerStats":
-        rows = {r["column_name"]: (r["mean"], r["sd"]) for r in df.collect()}
-        return cls(tuple(columns), tuple(rows[c][0] for c in columns), tuple(rows[c][1] for c in columns))
-
 
 def fit_scaler(df: DataFrame, columns: Sequence[str]) -> ScalerStats:
     """Training means and sample SDs of ``columns`` (one partial-and-final aggregate)."""

@@ -83,7 +83,3 @@ def grouped_split(df: DataFrame, group: str, label: str, p: float = 0.7, seed: i
     groups = df.groupBy(group).agg(F.first(label, ignorenulls=True).alias(label))
     chosen = stratified_split(groups, label, [group], p=p, seed=seed, probs=probs)
     return df.join(chosen.select(group, "is_train"), group, "inner")
-
-
-def ceil_quota(n: int, p: float = 0.7) -> int:
-    return int(math.ceil(p * n))

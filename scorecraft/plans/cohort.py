@@ -80,7 +80,3 @@ def cohort_with_identity(cohort: DataFrame) -> DataFrame:
     copies = Window.partitionBy("_row_hash").orderBy("_row_hash")
     numbered = hashed.withColumn("_copy", F.row_number().over(copies))
     return numbered.withColumn("row_id", F.xxhash64("_row_hash", "_copy")).drop("_row_hash", "_copy")
-
-
-def load_cohort(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    return build_cohort(tables.manifestos(spark, folder), tables.expert_ratings(spark, folder), spec)

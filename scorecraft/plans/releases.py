@@ -80,10 +80,9 @@ FROM manifestos WHERE version = '2024a' GROUP BY party, edate, version
 
 def write_snapshot(manifestos: DataFrame, root: str, release: str) -> int:
     """Write one release into its ``version=`` partition below ``root``, replacing only that
-    partition (dynamic partition overwrite); returns the number of rows written."""
+    partition; returns the number of rows written. A release without rows leaves an empty partition."""
     rows = manifestos.where(F.col("version") == release)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(root))
+    rows.drop("version").write.mode("overwrite").parquet(f"{root}/version={release}")
     return rows.count()
 
 

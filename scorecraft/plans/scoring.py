@@ -81,7 +81,3 @@ def newest_names(cohort: DataFrame) -> DataFrame:
     picked = F.min_by(F.struct("partyname", "partyabbrev"), newest_first)
     return cohort.groupBy("party").agg(picked.alias("_n")).select(
         "party", F.col("_n.partyname").alias("partyname"), F.col("_n.partyabbrev").alias("partyabbrev"))
-
-
-def scored_prepared(spark: SparkSession, folder: str) -> tuple[Prepared, DataFrame]:
-    return prepare(spark, folder), rescaled_predictions(test_predictions(spark, folder))
