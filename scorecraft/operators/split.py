@@ -8,7 +8,6 @@ distributed rank (see ``rank_within_groups``).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame

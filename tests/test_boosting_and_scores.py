@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from scorecraft.models import boosting
-from scorecraft.plans import crossfit, modelling, rescoring, scoring, validation, validation_figures
+from scorecraft.plans import crossfit, modelling, rescoring, validation, validation_figures
 from scorecraft.plans.prepare import prepare
-from scorecraft.sources import tables
 
 
 @pytest.fixture(scope="module")
