@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorecraft.functions.stats import correlation_table
 from scorecraft.plans.modelling import score_release
 from scorecraft.sources import tables
 
@@ -36,6 +37,20 @@ def by_country_year(scored: DataFrame) -> DataFrame:
     return found.withColumn("change", F.col("weighted_score") - before)
 
 
+def by_vote_shift(scored: DataFrame) -> DataFrame:
+    """Per country, how a party's change in votes goes with its change in score since its last programme with votes.
+
+    Without any scores, as when the model predicts the same for all, every change in score counts as 0.
+    """
+    order = Window.partitionBy("party").orderBy("edate")
+    shifts = scored.where("pervote is not null").select(
+        "countryname", F.lag("edate").over(order).alias("before"),
+        F.coalesce(F.round(F.col("score") - F.lag("score").over(order), 9), F.lit(0.0)).alias("score_shift"),
+        F.round(F.col("pervote") - F.lag("pervote").over(order), 9).alias("vote_shift")).where("before is not null")
+    return correlation_table(shifts, "vote_shift", "score_shift", ["countryname"]).select(
+        "countryname", F.col("n").alias("n_shifts"), "r", "p_value", "slope", "intercept")
+
+
 def score_by_progtype(spark: SparkSession, folder: str, release: str = "2024a") -> DataFrame:
     """Whether estimated programmes score differently from full texts."""
     return by_progtype(_scored(spark, folder, release, F.min("progtype").alias("progtype")))
@@ -44,3 +59,8 @@ def score_by_progtype(spark: SparkSession, folder: str, release: str = "2024a")
 def country_populism_trend(spark: SparkSession, folder: str, release: str = "2024a") -> DataFrame:
     """How populist each country's programmes are from one election year to the next."""
     return by_country_year(_scored(spark, folder, release, F.min("countryname").alias("countryname"), F.max("pervote").alias("pervote")))
+
+
+def score_vote_shifts(spark: SparkSession, folder: str, release: str = "2024a") -> DataFrame:
+    """Whether parties gain votes when their programmes become more populist."""
+    return by_vote_shift(_scored(spark, folder, release, F.min("countryname").alias("countryname"), F.max("pervote").alias("pervote")))

@@ -24,3 +24,14 @@ def test_country_years_weigh_by_votes_and_change_since_the_last_one(spark):
     found = score_trends.by_country_year(spark.createDataFrame(rows, "countryname string, edate date, score double, pervote double"))
     assert sorted(tuple(r) for r in found.collect()) == [
         ("A", 2010, 3, 5.0, 3.0, None), ("A", 2015, 1, 5.0, 5.0, 2.0), ("A", 2019, 1, 5.0, None, None), ("B", 2015, 1, 1.0, 1.0, None)]
+
+
+def test_vote_shifts_skip_programmes_without_votes(spark):
+    rows = [("A", 1, dt.date(2010, 1, 1), 1.0, 10.0), ("A", 1, dt.date(2012, 1, 1), 9.0, None), ("A", 1, dt.date(2014, 1, 1), 2.0, 12.0),
+            ("A", 1, dt.date(2018, 1, 1), 5.0, 18.0), ("A", 2, dt.date(2010, 1, 1), 4.0, 20.0), ("A", 2, dt.date(2014, 1, 1), 3.0, 18.0),
+            ("B", 3, dt.date(2010, 1, 1), 4.0, 20.0), ("B", 3, dt.date(2014, 1, 1), 3.0, 18.0), ("C", 4, dt.date(2010, 1, 1), 4.0, 20.0)]
+    found = {r.countryname: r for r in score_trends.by_vote_shift(
+        spark.createDataFrame(rows, "countryname string, party long, edate date, score double, pervote double")).collect()}
+    # votes change by twice the change in score: 1 and 2, 3 and 6, -1 and -2
+    assert found["A"].n_shifts == 3 and found["A"].r == pytest.approx(1) and found["A"].slope == pytest.approx(2)
+    assert tuple(found["B"])[1:] == (1, None, None, None, None) and "C" not in found
