@@ -5,10 +5,11 @@ each tree, seed 2; trees in {50, 100, 150} and splits per tree in {1, 2, 3}, cho
 
 The model starts from the mean label; every tree fits what is left and enters shrunk. A tree splits its
 best leaf first, at one of 31 cuts per feature. All models of the grid, and the final ones on all rows,
-grow side by side: one pass over the rows adds up the histograms of every model's next split. Which rows a
-tree samples follows from a hash of the row, and sums are taken over whole numbers, so the result is the
-same however the rows are partitioned. As the first trees of a longer run are those of a shorter one, 150
-trees give the errors of all three lengths.
+grow side by side: one pass over the rows adds up the histograms of every model's next split. They are
+searched on executors, and the Spark driver receives the best splits only. Which rows a tree samples
+follows from a hash of the row, and sums are taken over whole numbers, so the result is the same however
+the rows are partitioned. As the first trees of a longer run are those of a shorter one, 150 trees give the
+errors of all three lengths.
 """
 
 from __future__ import annotations
@@ -168,53 +169,83 @@ class _Growth:
                 lambda t: pa.table({"v": pa.array([sum(np.frombuffer(v) for v in t.column("v").to_pylist()).tobytes()], pa.binary())}), "v binary")
         return sum((np.frombuffer(r.v) for r in sums.collect()), np.zeros(size))
 
-    def histograms(self, wanted: dict[int, tuple[Tree, int]], tree: int | None) -> dict[int, np.ndarray]:
-        """For a leaf of each model's growing tree, the rows and the sum of residuals in every bin of every feature."""
-        asked, cells, models = list(wanted.items()), self.width * BINS, self.models
+    def best_splits(self, wanted: dict[int, tuple[Tree, list[int]]], number: int) -> dict[tuple[int, int], list[float]]:
+        """The best split (see ``_best_split``) of the wanted leaves of each model's growing tree, by model and leaf.
 
-        def measure(codes, label, keys, fold, total):
-            places = codes + np.arange(codes.shape[1]) * BINS
-            some, found = np.ones(len(label), dtype=bool) if tree is None else _sampled(keys, tree), []
-            for model, (grown, leaf) in asked:
-                held = models[model][1]
-                rows = np.flatnonzero(some & (grown.leaves(codes) == leaf) & ((fold != held) | (held == NO_FOLD)))
-                left, place = np.rint((label[rows] - total[model, rows]) / UNIT), places[rows].ravel()
-                found += [np.bincount(place, minlength=cells), np.bincount(place, np.repeat(left, codes.shape[1]), cells)]
-            return np.concatenate(found)
-
-        sums = self._sum(measure, 2 * cells * len(asked)).reshape(len(asked), 2, self.width, BINS)
-        return {model: own for (model, _), own in zip(asked, sums)}
+        Histograms, the rows and the sum of residuals in every bin of every feature, are added up and searched on executors.
+        """
+        recent, models, width = self._recent(), self.models, self.width
+
+        def add_rows(batches):
+            total: dict[tuple[int, int], np.ndarray] = {}
+            for batch in batches:
+                for row in batch.to_pylist():
+                    codes, label, keys, fold, have = _read(row, recent)
+                    places, some = codes + np.arange(width) * BINS, _sampled(keys, number)
+                    for model, (grown, leaves) in wanted.items():
+                        held, leaf_of = models[model][1], grown.leaves(codes)
+                        used = some & ((fold != held) | (held == NO_FOLD))
+                        for leaf in leaves:
+                            rows = np.flatnonzero(used & (leaf_of == leaf))
+                            left, place = np.rint((label[rows] - have[model, rows]) / UNIT), places[rows].ravel()
+                            total[model, leaf] = total.get((model, leaf), 0.0) + np.array([
+                                np.bincount(place, minlength=width * BINS), np.bincount(place, np.repeat(left, width), width * BINS)])
+            return total
+
+        def searched(total):
+            return pa.table({"model": pa.array([m for m, _ in total], pa.int32()), "leaf": pa.array([leaf for _, leaf in total], pa.int32()),
+                             "split": pa.array([_best_split(own.reshape(2, width, BINS)) for own in total.values()], pa.list_(pa.float64()))})
+
+        def one_task(batches):
+            yield from searched(add_rows(batches)).to_batches()
+
+        def task_sums(batches):
+            for (model, leaf), own in add_rows(batches).items():
+                yield pa.record_batch({"model": pa.array([model], pa.int32()), "leaf": pa.array([leaf], pa.int32()), "sums": pa.array([own.tobytes()], pa.binary())})
+
+        def all_tasks(key, table):
+            return searched({tuple(k.as_py() for k in key): sum(np.frombuffer(v.as_py()) for v in table.column("sums"))})
+
+        schema = "model int, leaf int, split array<double>"
+        found = self.blocks.mapInArrow(one_task, schema) if self.tasks == 1 else self.blocks.mapInArrow(
+            task_sums, "model int, leaf int, sums binary").groupBy("model", "leaf").applyInArrow(all_tasks, schema)
+        return {(r.model, r.leaf): r.split for r in found.collect()}
 
     def add_tree(self, number: int) -> None:
         """Grow the next tree of every model, one split after the other."""
         trees = [Tree([], [0.0]) for _ in self.models]
-        found: list[list] = [[] for _ in self.models]  # for each leaf its histogram and best split
-        ask = {m: (tree, 0) for m, tree in enumerate(trees)}
+        best: list[dict] = [{} for _ in self.models]  # each leaf's best split
+        sums: list[dict] = [{0: (0.0, 0.0)} for _ in self.models]  # each leaf's rows and sum of residuals
+        ask = {m: (tree, [0]) for m, tree in enumerate(trees)}
         while ask:
-            for m, own in self.histograms(ask, number).items():
-                if found[m]:
-                    parent = trees[m].splits[-1][0]
-                    rest = found[m][parent][0] - own
-                    found[m][parent] = (rest, _best_split(rest))
-                found[m].append((own, _best_split(own)))
+            for (m, leaf), (n, total, *split) in self.best_splits(ask, number).items():
+                best[m][leaf], sums[m][leaf] = split, (n, total)
             ask = {}
             for m, tree in enumerate(trees):
-                if len(found[m]) == len(tree.splits) + 1 and len(tree.splits) < self.models[m][0]:
-                    leaf = max(range(len(found[m])), key=lambda i: found[m][i][1][0])
-                    gain, feature, cut = found[m][leaf][1]
+                if best[m] and len(tree.splits) < self.models[m][0]:
+                    leaf = max(sorted(best[m]), key=lambda i: best[m][i][0])
+                    gain, feature, cut, n, total = best[m][leaf]
                     if gain > 0:
-                        tree.splits.append((leaf, feature, cut))
+                        tree.splits.append((leaf, int(feature), int(cut)))
                         tree.gains.append(gain * UNIT ** 2)
-                        if len(tree.splits) < self.models[m][0]:
-                            ask[m] = (tree, len(tree.splits))
+                        new = len(tree.splits)
+                        sums[m][leaf], sums[m][new] = (sums[m][leaf][0] - n, sums[m][leaf][1] - total), (n, total)
+                        if new < self.models[m][0]:
+                            ask[m] = (tree, [leaf, new])
         for m, tree in enumerate(trees):
-            tree.values = _leaf_values(tree, found[m])
+            tree.values = [float(SHRINKAGE * s * UNIT / n) if n else 0.0 for _, (n, s) in sorted(sums[m].items())]
             self.trees[m].append(tree)
 
     def start(self) -> None:
-        for m, own in self.histograms({m: (Tree([], [0.0]), 0) for m in range(len(self.models))}, None).items():
-            n, total = own[0, 0].sum(), own[1, 0].sum()
-            self.trees[m].append(Tree([], [total * UNIT / n if n else 0.0]))
+        """Begin every model with the mean label of its rows."""
+        held = [fold for _, fold in self.models]
+
+        def measure(codes, label, keys, fold, total):
+            units = np.rint(label / UNIT)
+            return np.array([[used.sum(), units[used].sum()] for k in held for used in [(fold != k) | (k == NO_FOLD)]]).ravel()
+
+        for own, (n, total) in zip(self.trees, self._sum(measure, 2 * len(held)).reshape(-1, 2)):
+            own.append(Tree([], [total * UNIT / n if n else 0.0]))
 
     def save(self) -> None:
         """Write down the rows' predictions so far."""
@@ -239,25 +270,17 @@ class _Growth:
         return [math.sqrt(s / n) if n else math.nan for n, s in self._sum(measure, 2 * len(held)).reshape(-1, 2)]
 
 
-def _best_split(own: np.ndarray) -> tuple[float, int, int]:
-    """(gain, feature, bin) of the split that lowers the squared error most; the gain is 0 if none is allowed."""
+def _best_split(own: np.ndarray) -> list[float]:
+    """Rows and sum of a leaf's histogram, then the split that lowers its squared error most: gain, feature, bin, rows and sum above it.
+
+    The gain is 0 if no split is allowed.
+    """
     n, s = np.cumsum(own, axis=2)
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = s ** 2 / n + (s[:, -1:] - s) ** 2 / (n[:, -1:] - n) - s[:, -1:] ** 2 / n[:, -1:]
     gain[(n < MIN_ROWS_PER_LEAF) | (n[:, -1:] - n < MIN_ROWS_PER_LEAF)] = 0
-    feature, cut = np.unravel_index(int(gain.argmax()), gain.shape)
-    return float(gain[feature, cut]), int(feature), int(cut)
-
-
-def _leaf_values(tree: Tree, found: list) -> list[float]:
-    """Shrunk mean residual of each leaf. The last split's leaves have no histogram of their own: the split tells their sums."""
-    sums = [own[:, 0].sum(axis=1) for own, _ in found]
-    if len(tree.splits) == len(found):
-        leaf, feature, cut = tree.splits[-1]
-        above = found[leaf][0][:, feature, cut + 1:].sum(axis=1)
-        sums[leaf] = sums[leaf] - above
-        sums.append(above)
-    return [float(SHRINKAGE * s * UNIT / n) if n else 0.0 for n, s in sums]
+    at = feature, cut = np.unravel_index(int(gain.argmax()), gain.shape)
+    return [float(v) for v in (n[0, -1], s[0, -1], gain[at], feature, cut, n[feature, -1] - n[at], s[feature, -1] - s[at])]
 
 
 def grow(train: DataFrame, features: list[str], label: str, models: list[tuple[int, int]], trees: int,

@@ -51,6 +51,17 @@ def test_first_tree_is_shrunk_and_splits_the_best_leaf(waves):
         assert math.isclose(value, boosting.SHRINKAGE * left[some & (leaf == number)].mean(), abs_tol=1e-6)
 
 
+def test_a_pass_returns_splits_not_histograms(waves):
+    """What the Spark driver receives for a split does not grow with features, bins or tasks."""
+    found = []
+    for parts in (1, 6):
+        growth = boosting._Growth(waves.repartition(parts), ["a", "b", "c"], "y", [(3, 0), (3, 2)])
+        growth.start()
+        found.append(growth.best_splits({0: (boosting.Tree([], [0.0]), [0]), 1: (boosting.Tree([(0, 0, 9)], []), [0, 1])}, 1))
+    assert found[0] == found[1] and sorted(found[0]) == [(0, 0), (1, 0), (1, 1)]
+    assert all(len(split) == 7 for split in found[0].values())
+
+
 def test_boosting_learns_and_reports_held_out_errors(waves):
     (whole, part), errors = boosting.grow(waves, ["a", "b", "c"], "y", [(3, 0), (3, 2)], 60, (20, 60))
     fitted = boosting.predict(waves, whole, ["a", "b", "c"]).agg(F.sqrt(F.avg(F.pow(F.col("y") - F.col("prediction"), 2)))).first()[0]
