@@ -53,7 +53,7 @@ def counts_of(level: np.ndarray) -> np.ndarray:
 
 
 def _deal(value: np.ndarray, parts: int, kind: int, **columns: np.ndarray) -> pa.RecordBatch | None:
-    """Send sorted fingerprints of words (kind 0) or pairs (kind 1) to parts, which keep their order."""
+    """Send fingerprints of words (kind 0) or pairs (kind 1) to parts, which keep their order."""
     part = ((value >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32) + kind * parts
     return texts.deal(part, {"print": value.view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES] if kind else value, **columns})
 
@@ -77,14 +77,19 @@ def count(docs: DataFrame, parts: int) -> DataFrame:
             for kind, found in enumerate((words, both)):
                 if found and len(found := np.concatenate(found)):
                     value, n = np.unique(found, return_counts=True)
+                    if kind:  # pairs may lie in any order; equal counts side by side take next to no room once compressed
+                        order = np.argsort(n, kind="stable")
+                        value, n = value[order], n[order]
                     yield _deal(value, parts, kind, n=n.astype(np.uint32))
 
     def added(table: pa.Table) -> pa.Table:
         part, n = table.column("part")[0].as_py(), texts.gather(table, "n", np.uint32)
         value = texts.gather(table, "print", np.uint64) if part < parts else _pairs_in(b"".join(table.column("print").to_pylist()))
         order = np.argsort(value)
-        heads = np.flatnonzero(texts.runs(value[order]))
-        value, n = value[order][heads], np.add.reduceat(n[order].astype(np.int64), heads)
+        value, n = value[order], n[order]
+        del order
+        heads = np.flatnonzero(texts.runs(value))
+        value, n = value[heads], np.add.reduceat(n, heads, dtype=np.int64)
         packed = [value.tobytes(), n.tobytes(), None] if part < parts else [None, None, fill(value, n)]
         return pa.table({"part": pa.array([part], pa.int32()), **{k: pa.array([x], pa.binary()) for k, x in zip(("print", "n", "held"), packed)},
                          "tokens": [int(n.sum())], "kinds": [len(n)]})
@@ -138,7 +143,7 @@ def score(docs: DataFrame, training: DataFrame, pair_weight: float = PAIR_WEIGHT
     """
     shared_dir(docs.sparkSession)
     groups = texts.groups(docs)
-    parts = max(1, groups // 4)
+    parts = max(1, groups // 2)
     counts = count(training, parts).checkpoint()  # read for the totals and the answers
     total = counts.filter(F.col("part") < parts).agg(F.sum("tokens"), F.sum("kinds")).first()
     n_all, n_kinds = (x or 0 for x in total)
