@@ -40,6 +40,24 @@ def test_a_tree_takes_the_best_split_and_keeps_leaves_large():
         assert value == pytest.approx(np.average(label[rows], weights=times[rows]), abs=1e-6)
 
 
+def test_splits_of_many_nodes_are_those_of_a_plain_search():
+    rng = np.random.default_rng(5)
+    codes, node = rng.integers(0, forest.BINS, (600, 3)).astype(np.uint8), np.sort(np.append(np.arange(12), rng.integers(0, 12, 588)))
+    times, label = rng.integers(1, 4, 600).astype(float), 1000.0 + rng.normal(0, 1, 600)
+    label[node == 4] = 7.1  # nothing to gain
+    times[node == 5], codes[node == 5] = 1.0, 3  # nothing to tell the rows apart
+    gain, which, cut = forest._best_splits(codes, node, times, label, np.tile(np.arange(3), (12, 1)))
+    for k in range(12):
+        own = node == k
+        error = lambda rows: (times[rows] * (label[rows] - np.average(label[rows], weights=times[rows])) ** 2).sum()
+        found = {(f, c): error(own) - error(own & up) - error(own & ~up) for f in range(3) for c in range(forest.BINS) for up in [codes[:, f] > c]
+                 if min(times[own & up].sum(), times[own & ~up].sum()) >= forest.MIN_ROWS_PER_LEAF}
+        if k in (4, 5):
+            assert gain[k] == 0
+        else:
+            assert gain[k] == pytest.approx(max(found.values())) == pytest.approx(found[which[k], cut[k]])
+
+
 def test_forest_does_not_depend_on_partitions(steps):
     cuts = feature_cuts(steps, NAMES)
     found = []
