@@ -51,6 +51,21 @@ def test_first_tree_is_shrunk_and_splits_the_best_leaf(waves):
         assert math.isclose(value, boosting.SHRINKAGE * left[some & (leaf == number)].mean(), abs_tol=1e-6)
 
 
+def test_cuts_come_without_their_rows(spark):
+    """Cuts are quantiles of the first rows in hash order, and the Spark driver receives nothing but them, however many tasks there are."""
+    rows = spark.range(60_000).select(F.col("id").alias("row_id"), *[F.rand(k).alias(f"f{k}") for k in range(10)]).repartition(6).checkpoint()
+    names = [f"f{k}" for k in range(10)]
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "500k")
+    try:
+        cuts = boosting.feature_cuts(rows, names)
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    first = np.array(rows.orderBy(F.xxhash64("row_id", F.lit(boosting.SEED))).limit(boosting.CUT_ROWS).select(*names).collect())
+    assert cuts == [np.quantile(first[:, k], np.linspace(0, 1, boosting.BINS + 1)[1:-1], method="lower").tolist() for k in range(10)]
+
+
 def test_a_pass_returns_splits_not_histograms(waves):
     """What the Spark driver receives for a split does not grow with features, bins or tasks."""
     found = []
